@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_day_month_year
 from strata.functions.text import title_case, trim_spaces
-from strata.operators.joins import join_dimension
+from strata.operators.joins import broadcast_if_bounded, join_dimension
 
 
 def standardise_fact(lines: DataFrame) -> DataFrame:
@@ -37,10 +37,12 @@ def standardise_fact(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_first(columns: Sequence[str], time_col: str = "file_time") -> list[Column]:
+def latest_first(
+    columns: Sequence[str], time_col: str = "file_time", skip: Sequence[str] = ()
+) -> list[Column]:
     """Sort order: newest ``time_col`` first, then each column ascending, NULLs last."""
     return [F.col(time_col).desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in columns if c != time_col
+        F.col(c).asc_nulls_last() for c in columns if c != time_col and c not in skip
     ]
 
 
@@ -64,7 +66,7 @@ def dedup_latest(
     """Keep the most recently landed copy per key (ties: smallest values in
     ``columns`` order, NULLs last). ``columns`` defaults to all of ``df``'s."""
     columns = list(columns or df.columns)
-    return keep_first(df, keys, latest_first(columns, time_col))
+    return keep_first(df, keys, latest_first(columns, time_col, skip=keys))
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,29 @@ class StarDimensions:
         return [(CUSTOMERS, self.customers), (PRODUCTS, self.products), (LOCATIONS, self.locations)]
 
 
-def enrich_lines(lines: DataFrame, dims: StarDimensions, one_per_key: bool = True) -> DataFrame:
+@dataclass(frozen=True)
+class PreparedDimensions:
+    """Dimensions already reduced to one row per key and size-checked once, for
+    jobs that enrich many batches against the same dimensions."""
+
+    sides: tuple[tuple[str, DataFrame], ...]
+
+    @classmethod
+    def prepare(cls, dims: StarDimensions, materialise=None) -> "PreparedDimensions":
+        """Reduce each dimension; ``materialise`` (e.g. a staging write that
+        returns the re-read table) cuts the reduced tables' lineage."""
+        sides = []
+        for dim, table in dims.pairs():
+            reduced = dim.one_per_key(table)
+            if materialise is not None:
+                reduced = materialise(reduced, dim.key)
+            sides.append((dim.key, broadcast_if_bounded(reduced)))
+        return cls(tuple(sides))
+
+
+def enrich_lines(
+    lines: DataFrame, dims: StarDimensions | PreparedDimensions, one_per_key: bool = True
+) -> DataFrame:
     """Left-join the fact to each dimension on its id.
 
     With ``one_per_key`` (the silver path) each dimension is first reduced to
@@ -123,6 +147,10 @@ def enrich_lines(lines: DataFrame, dims: StarDimensions, one_per_key: bool = Tru
     matching dimension row is kept, as a plain left join would.
     """
     out = lines
+    if isinstance(dims, PreparedDimensions):
+        for key, side in dims.sides:
+            out = out.join(side, key, "left")
+        return out
     for dim, table in dims.pairs():
         side = dim.one_per_key(table) if one_per_key else dim.standardised(table)
         out = join_dimension(out, side, dim.key, unique_keys=one_per_key)

@@ -33,16 +33,19 @@ def existing_keys(
     source: DataFrame,
     keys: Sequence[str],
     max_rows: int = MAX_BROADCAST_ROWS,
+    source_rows: int | None = None,
 ) -> DataFrame:
     """The distinct ``keys`` present in both ``target`` and ``source``.
 
     Only the key columns of the target are read. With a proven-small source
-    the source keys are broadcast and the target is filtered in place.
+    (``source_rows``, when the caller already counted it, else a bounded
+    count) the source keys are broadcast and the target is filtered in place.
     """
     keys = list(keys)
     src_keys = source.select(*keys).distinct()
     tgt_keys = target.select(*keys)
-    if has_at_most(src_keys, max_rows):
+    small = source_rows <= max_rows if source_rows is not None else has_at_most(src_keys, max_rows)
+    if small:
         src_b = F.broadcast(src_keys)
         hits = tgt_keys.join(src_b, _null_safe_match(tgt_keys, src_b, keys), "left_semi")
     else:
@@ -55,8 +58,9 @@ def new_rows(
     source: DataFrame,
     keys: Sequence[str] = ("row_id",),
     max_rows: int = MAX_BROADCAST_ROWS,
+    source_rows: int | None = None,
 ) -> DataFrame:
     """Source rows whose key (null-safe) is not in the target."""
     keys = list(keys)
-    hits = existing_keys(target, source, keys, max_rows)
+    hits = existing_keys(target, source, keys, max_rows, source_rows)
     return source.join(hits, _null_safe_match(source, hits, keys), "left_anti")

@@ -20,10 +20,17 @@ Dimension joins run after deduplication, on one row per surviving line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.conform import dedup_latest, enrich_lines, keep_first, standardise_fact
+from strata.operators.conform import (
+    PreparedDimensions,
+    StarDimensions,
+    dedup_latest,
+    enrich_lines,
+    keep_first,
+    standardise_fact,
+)
 from strata.operators.quality import REASON, classify, is_valid
 from strata.plans.source import RetailSource
 from strata.sources.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLUMNS
@@ -31,11 +38,20 @@ from strata.sources.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLU
 BATCH = "_batch"  # NULL for the base extract, else the daily file's name
 
 
-def classified_survivors(lines: DataFrame, per_file: bool) -> DataFrame:
+COPIES = "_copies"  # raw rows behind a survivor, when counted
+
+
+def classified_survivors(lines: DataFrame, per_file: bool, count_copies: bool = False) -> DataFrame:
     """Standardised lines, one survivor per ``row_id`` (per file when
-    ``per_file``), each with its ``rejection_reason`` (NULL when valid)."""
+    ``per_file``), each with its ``rejection_reason`` (NULL when valid).
+
+    ``count_copies`` adds how many raw rows each survivor stands for; it needs
+    every copy in one task, so it is meant for bounded daily files only.
+    """
     std = standardise_fact(lines.select(*FACT_COLUMNS))
     std = std.withColumn(BATCH, F.col("file_name") if per_file else F.lit(None).cast("string"))
+    if count_copies:
+        std = std.withColumn(COPIES, F.count(F.lit(1)).over(Window.partitionBy(BATCH, "row_id")))
     survivors = dedup_latest(std, [BATCH, "row_id"], FACT_COLUMNS)
     return classify(survivors)
 
@@ -65,8 +81,13 @@ def first_accepted(survivors: DataFrame) -> DataFrame:
     return keep_first(survivors.filter(is_valid()), ["row_id"], load_order())
 
 
-def enrich(df: DataFrame, source: RetailSource, columns: list[str]) -> DataFrame:
-    return enrich_lines(df, source.dimensions()).select(*columns)
+def enrich(
+    df: DataFrame,
+    source: RetailSource,
+    columns: list[str],
+    dims: StarDimensions | PreparedDimensions | None = None,
+) -> DataFrame:
+    return enrich_lines(df, dims or source.dimensions()).select(*columns)
 
 
 def base_survivors(source: RetailSource) -> DataFrame:
@@ -94,8 +115,50 @@ def final_quarantine(source: RetailSource) -> DataFrame:
     return enrich(all_survivors(source).filter(~is_valid()), source, QUARANTINE_COLUMNS)
 
 
-def batch_survivors(source: RetailSource, daily: DataFrame) -> DataFrame:
+def batch_survivors(
+    source: RetailSource,
+    daily: DataFrame,
+    dims: StarDimensions | PreparedDimensions | None = None,
+) -> DataFrame:
     """Classified, enriched survivors of some daily lines (one per file and key),
-    keeping ``_batch`` so several files can be merged in load order."""
+    keeping ``_batch`` (so several files can be merged in load order) and
+    ``_copies`` (raw rows per survivor)."""
+    survivors = classified_survivors(daily, per_file=True, count_copies=True)
+    return enrich_lines(survivors, dims or source.dimensions()).select(
+        *SILVER_COLUMNS, REASON, BATCH, COPIES
+    )
+
+
+def batch_metrics(source: RetailSource, final: DataFrame, base_rows: int | Column) -> DataFrame:
+    """Per daily file, as if files were loaded one at a time in load order:
+    raw rows, survivors, valid and invalid survivors, keys inserted into silver
+    and silver's size after the file.
+
+    A key is inserted by exactly one file (the first with a valid copy), and
+    silver rows keep their source ``file_name``, so a file's inserts are the
+    final silver rows carrying its name; silver's size after a file is the
+    base size plus a running sum of inserts in load order.
+    """
+    daily = source.daily_lines()
     survivors = classified_survivors(daily, per_file=True)
-    return enrich_lines(survivors, source.dimensions()).select(*SILVER_COLUMNS, REASON, BATCH)
+    per_file = survivors.groupBy("file_name").agg(
+        F.min("file_time").alias("file_time"),
+        F.count(F.lit(1)).alias("survivors"),
+        F.count_if(is_valid()).alias("valid"),
+        F.count_if(~is_valid()).alias("invalid"),
+    )
+    raw = daily.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_in"))
+    inserted = final.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
+    joined = (
+        per_file.join(raw, "file_name")
+        .join(inserted, "file_name", "left")
+        .withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("long"))
+    )
+    # One row per file: a window over all files in load order, small by nature.
+    order = Window.orderBy(F.col("file_time").asc_nulls_last(), F.col("file_name").asc_nulls_last())
+    running = F.sum("inserted").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    base = base_rows if isinstance(base_rows, Column) else F.lit(base_rows)
+    return joined.select(
+        "file_name", "file_time", "rows_in", "survivors", "valid", "invalid", "inserted",
+        (base.cast("long") + running).cast("long").alias("silver_total"),
+    )

@@ -25,16 +25,26 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of the tables this store has written or read, so appends do
+        # not re-read a table's footers just to learn its columns.
+        self._schemas: dict[str, T.StructType] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.schema(name) is not None
+
+    def schema(self, name: str) -> T.StructType | None:
+        """The table's schema, or None when it does not exist."""
+        if name not in self._schemas:
+            try:
+                self._schemas[name] = (
+                    self.spark.read.option("mergeSchema", "true").parquet(self.path(name)).schema
+                )
+            except AnalysisException:
+                return None
+        return self._schemas[name]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table. With ``schema``, columns absent from older files read as NULL."""
@@ -49,6 +59,9 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._schemas[name] = df.schema if not partition_by else None
+        if partition_by:
+            self._schemas.pop(name)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
         """Overwrite only the partitions that occur in ``df``; others stay."""
@@ -58,13 +71,19 @@ class TableStore:
             .partitionBy(*partition_by)
             .parquet(self.path(name))
         )
+        self._schemas.pop(name, None)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows. New columns are added (older rows read NULL for them);
         a column the table has but ``df`` lacks is written as NULL; changing an
         existing column's type is refused."""
-        if self.exists(name):
-            current = self.read(name).schema
+        current = self.schema(name)
+        if current is not None and [(f.name, f.dataType) for f in current.fields] == [
+            (f.name, f.dataType) for f in df.schema.fields
+        ]:
+            df.write.mode("append").parquet(self.path(name))
+            return
+        if current is not None:
             incoming = {f.name: f.dataType for f in df.schema.fields}
             for field in current.fields:
                 if field.name in incoming and incoming[field.name] != field.dataType:
@@ -76,6 +95,7 @@ class TableStore:
             df = df.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
             df = df.select(*[f.name for f in current.fields], *[c for c in df.columns if c not in current.names])
         df.write.mode("append").parquet(self.path(name))
+        self._schemas[name] = df.schema
 
     def count(self, name: str) -> int:
         return self.read(name).count()

@@ -34,3 +34,9 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
+
+
+def checkpointed(df):
+    """``df`` checkpointed (reliably) to the shared folder, cutting its lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
