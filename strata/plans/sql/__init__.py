@@ -20,5 +20,8 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for ``name``: layer definitions, then its select."""
     layers = (_HERE / "silver_layers.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
-    return f"WITH\n{layers},\n_unused AS (SELECT 1)\n{body}"
+    body = (_HERE / f"{name}.sql").read_text().lstrip()
+    if body[:4].upper() == "WITH":
+        # The select has common table expressions of its own: extend the list.
+        return f"WITH\n{layers},\n{body[4:]}"
+    return f"WITH\n{layers}\n{body}"

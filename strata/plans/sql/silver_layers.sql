@@ -93,3 +93,36 @@ final_silver AS (
 final_quarantine AS (
   SELECT * EXCLUDE (batch) FROM enriched_survivors WHERE rejection_reason IS NOT NULL
 )
+,
+-- Helpers shared by several reports.
+all_lines AS (
+  SELECT * FROM order_lines UNION ALL SELECT * FROM order_line_batches
+),
+fanout_customers AS (
+  SELECT customer_id, customer_name,
+         CASE WHEN segment IS NOT NULL THEN array_to_string(list_transform(
+              string_split(lower(trim(segment, ' ')), ' '), lambda w: upper(w[1]) || w[2:]), ' ') END AS segment
+  FROM customer_accounts
+),
+fanout_products AS (
+  SELECT product_id, trim(category, ' ') AS category, sub_category, trim(product_name, ' ') AS product_name
+  FROM product_catalog
+),
+fanout_locations AS (
+  SELECT location_id, city, state, country, market,
+         CASE WHEN region IS NOT NULL THEN array_to_string(list_transform(
+              string_split(lower(trim(region, ' ')), ' '), lambda w: upper(w[1]) || w[2:]), ' ') END AS region
+  FROM store_locations
+),
+daily_exact AS (
+  SELECT order_date AS date, sum(CAST(sales AS DECIMAL(28,6))) AS rev, count(*) AS lines
+  FROM final_silver GROUP BY order_date
+),
+daily_filled AS (
+  SELECT CAST(d.date AS DATE) AS date, coalesce(x.rev, 0) AS rev, coalesce(x.lines, 0) AS lines
+  FROM (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS date FROM daily_exact) d
+  LEFT JOIN daily_exact x ON CAST(d.date AS DATE) = x.date
+),
+customer_lines AS (
+  SELECT * FROM final_silver WHERE customer_id IS NOT NULL
+)
