@@ -236,3 +236,12 @@ def silver_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     lh.store.replace_partitions("silver_by_month", fs, ["the_month"])
     schema = T.StructType([*fs.schema.fields])
     return lh.store.read("silver_by_month", schema).select(*SILVER_COLUMNS, "the_month")
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold built from the base silver, then kept current by folding in only the
+    rows each daily file inserts; returns gold_sales_daily as maintained."""
+    lh = RetailLakehouse(RetailSource(spark, folder), run_folder(spark, "incremental-gold"), maintain_gold=True)
+    lh.build_silver()
+    lh.load_files()
+    return lh.maintained_gold()["gold_sales_daily"]

@@ -58,10 +58,11 @@ class LoadInterrupted(RuntimeError):
 
 
 class RetailLakehouse:
-    def __init__(self, source: RetailSource, root: str):
+    def __init__(self, source: RetailSource, root: str, maintain_gold: bool = False):
         self.source = source
         self.spark = source.spark
         self.store = TableStore(self.spark, root)
+        self.maintain_gold = maintain_gold
         self._dims: PreparedDimensions | None = None
         self._silver_rows: int | None = None
 
@@ -128,6 +129,8 @@ class RetailLakehouse:
         counts = {"silver": self.store.count(SILVER), "quarantine": self.store.count(QUARANTINE)}
         self._silver_rows = counts["silver"]
         self.store.replace(LOAD_LOG, self._log_rows([(None, None, BASE_STEP, None, None, None, None, None, counts["silver"])]))
+        if self.maintain_gold:
+            self.store.replace(gold.PARTIALS, gold.partials_of(self.silver(), "base").coalesce(1))
         return counts
 
     def _log_rows(self, rows: Iterable[tuple]) -> DataFrame:
@@ -227,6 +230,8 @@ class RetailLakehouse:
             added, *[F.count_if(F.col("file_name") == F.lit(f)).alias(f"n{i}") for i, f in enumerate(files)]
         )
         self.store.append(SILVER, inserts)
+        if self.maintain_gold:
+            self.fold_into_gold(files)
         if recount_inserted:
             counts = {
                 r["file_name"]: r["n"]
@@ -269,6 +274,24 @@ class RetailLakehouse:
         self.store.append(LOAD_LOG, self._log_rows(log).coalesce(1))
         return [metrics[f] for f in files]
 
+    def fold_into_gold(self, files: Sequence[str]) -> None:
+        """Append the partial aggregates of the silver rows ``files`` inserted,
+        unless those files were folded already."""
+        inserted = self.silver().filter(F.col("file_name").isin(list(files)))
+        fresh = gold.partials_of(inserted, "daily")
+        if self.store.exists(gold.PARTIALS):
+            done = self.store.read(gold.PARTIALS).select("file_name").distinct()
+            fresh = fresh.join(done, "file_name", "left_anti")
+        self.store.append(gold.PARTIALS, fresh.select(*gold.PARTIAL_COLUMNS).coalesce(1))
+
+    def maintained_gold(self) -> dict[str, DataFrame]:
+        """The four gold tables as currently maintained by folding."""
+        return gold.gold_from_partials(self.store.read(gold.PARTIALS))
+
+    def last_survivors(self) -> DataFrame:
+        """The classified survivors of the most recent daily load."""
+        return self.store.read("_staging/daily")
+
     def _silver_total_before(self, files: Sequence[str]) -> int:
         """Silver's size before ``files`` were inserted: its current count minus
         their rows (used when resuming a file that was partly loaded)."""

@@ -1,0 +1,10 @@
+"""Daily files as a Structured Streaming source feeding the batch merge."""
+
+from strata.streaming.ingest import (
+    daily_file_stream,
+    daily_revenue,
+    ingest_daily_files,
+    rejection_monitor,
+)
+
+__all__ = ["daily_file_stream", "daily_revenue", "ingest_daily_files", "rejection_monitor"]
