@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import parse_day_month_year
 from strata.functions.text import title_case, trim_spaces
-from strata.operators.joins import broadcast_if_bounded, join_dimension
+from strata.operators.joins import MAX_BROADCAST_ROWS, has_at_most
 
 
 def standardise_fact(lines: DataFrame) -> DataFrame:
@@ -130,10 +130,11 @@ class PreparedDimensions:
         returns the re-read table) cuts the reduced tables' lineage."""
         sides = []
         for dim, table in dims.pairs():
+            small = has_at_most(table, MAX_BROADCAST_ROWS)
             reduced = dim.one_per_key(table)
             if materialise is not None:
                 reduced = materialise(reduced, dim.key)
-            sides.append((dim.key, broadcast_if_bounded(reduced)))
+            sides.append((dim.key, F.broadcast(reduced) if small else reduced))
         return cls(tuple(sides))
 
 
@@ -153,7 +154,10 @@ def enrich_lines(
         return out
     for dim, table in dims.pairs():
         side = dim.one_per_key(table) if one_per_key else dim.standardised(table)
-        out = join_dimension(out, side, dim.key, unique_keys=one_per_key)
+        # The raw table bounds the reduced one, and is cheap to count.
+        if has_at_most(table, MAX_BROADCAST_ROWS):
+            side = F.broadcast(side)
+        out = out.join(side, dim.key, "left")
     return out
 
 

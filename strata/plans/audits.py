@@ -18,6 +18,7 @@ from strata.operators.joins import broadcast_if_bounded
 from strata.operators.quality import REASON, is_valid
 from strata.operators.conform import keep_first
 from strata.plans import silver
+from strata.plans.catalog import silver_table
 from strata.plans.source import RetailSource
 from strata.sources.schemas import FACT_COLUMNS
 
@@ -85,7 +86,7 @@ def resend_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("file_name").alias("files"),
         _distinct_rows(values).alias("versions"),
     ).filter(F.col("versions") > 1)
-    kept = silver.final_silver(source).select("row_id", F.col("file_name").alias("kept_file"), F.col("sales").alias("kept_sales"))
+    kept = silver_table(spark, folder).select("row_id", F.col("file_name").alias("kept_file"), F.col("sales").alias("kept_sales"))
     return per.join(kept, "row_id", "left")
 
 
@@ -225,7 +226,7 @@ def region_join(silver_df: DataFrame, regions: DataFrame, broadcast: bool | None
 def silver_region_market(spark: SparkSession, folder: str, broadcast: bool | None = None) -> DataFrame:
     """Each final silver line with its own market and the region lookup's market."""
     source = RetailSource(spark, folder)
-    joined = region_join(silver.final_silver(source), source.table("region_markets"), broadcast)
+    joined = region_join(silver_table(spark, folder), source.table("region_markets"), broadcast)
     return joined.select("row_id", "region", "market", "region_market")
 
 

@@ -12,6 +12,7 @@ from strata.operators.conform import dedup_latest, enrich_lines, standardise_fac
 from strata.operators.merge import new_rows
 from strata.operators.quality import is_valid
 from strata.plans import gold, silver
+from strata.plans.catalog import built_lakehouse, silver_table
 from strata.plans.lakehouse import QUARANTINE, SILVER, LoadInterrupted, RetailLakehouse
 from strata.plans.source import RetailSource
 from strata.session import run_folder
@@ -128,7 +129,7 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily file: rows in, survivors, valid, invalid, inserted, silver size after."""
     source = RetailSource(spark, folder)
     base_rows = silver.base_survivors(source).filter(is_valid()).agg(F.count(F.lit(1))).first()[0]
-    return silver.batch_metrics(source, silver.final_silver(source), base_rows)
+    return silver.batch_metrics(source, silver_table(spark, folder), base_rows)
 
 
 def _fingerprint(df: DataFrame) -> DataFrame:
@@ -179,14 +180,13 @@ def resume_batch_sequence(spark: SparkSession, folder: str, stop_at: int | None
 # --------------------------------------------------------------------- gold
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the four gold tables from current silver; report rows and revenue."""
-    lh = lakehouse(spark, folder, "gold")
-    lh.backfill()
-    return lh.refresh_gold()
+    return built_lakehouse(spark, folder).refresh_gold()
 
 
 def _gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    lh = lakehouse(spark, folder, name)
-    lh.store.replace(name, gold.GOLD_TABLES[name](silver.final_silver(lh.source)))
+    """Replace one gold table from current silver and read it back."""
+    lh = built_lakehouse(spark, folder)
+    lh.store.replace(name, gold.GOLD_TABLES[name](lh.silver()))
     return lh.store.read(name)
 
 
@@ -208,9 +208,8 @@ def gold_customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of every stored table after bronze, silver, all daily files and gold."""
-    lh = lakehouse(spark, folder, "layers")
+    lh = built_lakehouse(spark, folder)
     bronze = lh.bronze_load()
-    lh.backfill()
     lh.refresh_gold()
     rows = [("bronze", r["bronze_table"], int(r["rows"])) for r in bronze.collect()]
     rows.append(("silver", SILVER, lh.store.count(SILVER)))
@@ -221,7 +220,7 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     """Final silver's rows against its distinct keys and NULL keys."""
-    fs = silver.final_silver(RetailSource(spark, folder))
+    fs = silver_table(spark, folder)
     return fs.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_distinct("row_id").alias("distinct_keys"),
@@ -231,8 +230,8 @@ def silver_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Write final silver partitioned by order month and read the folder back."""
-    lh = lakehouse(spark, folder, "months")
-    fs = silver.final_silver(lh.source).withColumn("the_month", F.date_format("order_date", "yyyy-MM"))
+    lh = built_lakehouse(spark, folder)
+    fs = lh.silver().select(*SILVER_COLUMNS).withColumn("the_month", F.date_format("order_date", "yyyy-MM"))
     lh.store.replace_partitions("silver_by_month", fs, ["the_month"])
     schema = T.StructType([*fs.schema.fields])
     return lh.store.read("silver_by_month", schema).select(*SILVER_COLUMNS, "the_month")

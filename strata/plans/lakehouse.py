@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -82,10 +83,11 @@ class RetailLakehouse:
         Each copy replaces the previous one, so reruns never grow a table. The
         row count and audit check are observed while writing, in the same job.
         """
-        report = []
-        for name in RAW_TABLES:
+        stamp = load_time(loaded_at) if loaded_at is not None else F.lit(dt.datetime.now(dt.timezone.utc))
+
+        def land(name: str) -> tuple:
             raw = self.source.table(name)
-            stamped = with_audit_columns(raw, source_file_of(raw, name), load_time(loaded_at))
+            stamped = with_audit_columns(raw, source_file_of(raw, name), stamp.cast(T.TimestampType()))
             seen = Observation()
             stamped = stamped.observe(
                 seen,
@@ -96,7 +98,12 @@ class RetailLakehouse:
             )
             self.store.replace(f"bronze_{name}", stamped)
             metrics = seen.get
-            report.append((name, f"bronze_{name}", int(metrics["rows"]), int(metrics["unaudited"]) == 0))
+            return (name, f"bronze_{name}", int(metrics["rows"]), int(metrics["unaudited"]) == 0)
+
+        # The copies are independent jobs: submit them together so small
+        # tables do not leave the cluster idle while they run one by one.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            report = list(pool.map(land, RAW_TABLES))
         return self.spark.createDataFrame(report, BRONZE_REPORT)
 
     # ----------------------------------------------------------------- silver
@@ -122,17 +129,30 @@ class RetailLakehouse:
         Older copies of a ``row_id`` are dropped (not quarantined); the
         survivor is validated and lands in exactly one of the two tables.
         """
-        survivors = enrich(base_survivors(self.source), self.source, QUARANTINE_COLUMNS, self.dimensions())
+        survivors = enrich(base_survivors(self.source), self.source, QUARANTINE_COLUMNS)
         staged = self._stage(survivors, "base")
-        self.store.replace(SILVER, staged.filter(is_valid()).select(*SILVER_COLUMNS))
-        self.store.replace(QUARANTINE, staged.filter(~is_valid()).select(*QUARANTINE_COLUMNS))
-        counts = {"silver": self.store.count(SILVER), "quarantine": self.store.count(QUARANTINE)}
+        counts = self._replace_counted(
+            {
+                SILVER: staged.filter(is_valid()).select(*SILVER_COLUMNS),
+                QUARANTINE: staged.filter(~is_valid()).select(*QUARANTINE_COLUMNS),
+            }
+        )
+        counts = {"silver": counts[SILVER], "quarantine": counts[QUARANTINE]}
         self._silver_rows = counts["silver"]
         self.store.replace(LOAD_LOG, self._log_rows([(None, None, BASE_STEP, None, None, None, None, None, counts["silver"])]))
         if self.maintain_gold:
             self.store.replace(gold.PARTIALS, gold.partials_of(self.silver(), "base").coalesce(1))
         return counts
 
+    def _replace_counted(self, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Replace several tables, counting each one's rows while it is written."""
+        counts = {}
+        for name, df in tables.items():
+            seen = Observation()
+            self.store.replace(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+            counts[name] = int(seen.get["rows"])
+        return counts
+
     def _log_rows(self, rows: Iterable[tuple]) -> DataFrame:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         return self.spark.createDataFrame([(*r, now) for r in rows], LOG_SCHEMA)
@@ -346,33 +366,45 @@ class RetailLakehouse:
         For a rebuild from scratch (after a rule change, say) this reaches the
         same tables as loading each file in order, with one shuffle on
         ``row_id`` instead of one merge per file. The per-file metrics are
-        derived in the same pass and logged as if each file had been loaded.
+        derived from the same staged survivors and logged as if each file had
+        been loaded.
         """
         from strata.plans import silver as plans_silver
 
-        dims = self.dimensions()
+        batch = plans_silver.BATCH
         staged = self._stage(
-            enrich(
-                plans_silver.all_survivors(self.source),
-                self.source,
-                [*QUARANTINE_COLUMNS, plans_silver.BATCH],
-                dims,
-            ),
+            enrich(plans_silver.all_survivors(self.source), self.source, [*QUARANTINE_COLUMNS, batch]),
             "backfill",
         )
-        self.store.replace(SILVER, plans_silver.first_accepted(staged).select(*SILVER_COLUMNS))
-        self.store.replace(QUARANTINE, staged.filter(~is_valid()).select(*QUARANTINE_COLUMNS))
-        base_rows = staged.filter(F.col(plans_silver.BATCH).isNull() & is_valid()).count()
-        metrics = plans_silver.batch_metrics(self.source, self.silver(), base_rows)
-        base_log = self._log_rows([(None, None, BASE_STEP, None, None, None, None, None, base_rows)])
-        now = F.current_timestamp()
+        counts = self._replace_counted(
+            {
+                SILVER: plans_silver.first_accepted(staged).select(*SILVER_COLUMNS),
+                QUARANTINE: staged.filter(~is_valid()).select(*QUARANTINE_COLUMNS),
+            }
+        )
+        silver_now = self.silver()
+        base_rows = silver_now.join(
+            staged.filter(F.col(batch).isNull()).select("row_id", "file_name"), ["row_id", "file_name"], "left_semi"
+        ).count()
+        per_file = staged.filter(F.col(batch).isNotNull()).groupBy("file_name").agg(
+            F.min("file_time").alias("file_time"),
+            F.count(F.lit(1)).alias("survivors"),
+            F.count_if(is_valid()).alias("valid"),
+            F.count_if(~is_valid()).alias("invalid"),
+        )
+        raw = self.source.daily_lines().groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_in"))
+        inserted = silver_now.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
+        metrics = plans_silver.running_silver_total(
+            per_file.join(raw, "file_name").join(inserted, "file_name", "left"), base_rows
+        )
         loaded = metrics.select(
             "file_name", "file_time", F.lit(LOADED_STEP).alias("step"), "rows_in", "survivors",
-            "valid", "invalid", "inserted", "silver_total", now.alias("logged_at"),
+            "valid", "invalid", "inserted", "silver_total", F.current_timestamp().alias("logged_at"),
         )
+        base_log = self._log_rows([(None, None, BASE_STEP, None, None, None, None, None, base_rows)])
         self.store.replace(LOAD_LOG, base_log.unionByName(loaded).coalesce(1))
-        self._silver_rows = None
-        return {"silver": self.store.count(SILVER), "quarantine": self.store.count(QUARANTINE)}
+        self._silver_rows = counts[SILVER]
+        return {"silver": counts[SILVER], "quarantine": counts[QUARANTINE]}
 
     def batch_metrics(self) -> DataFrame:
         """Per daily file, the metrics of its first load."""

@@ -1,7 +1,8 @@
 """Business reports over final silver (after the base build and every daily file).
 
-Each report is a function of a session and a landing folder; it builds final
-silver declaratively (``strata.plans.silver.final_silver``) and aggregates it.
+Each report is a function of a session and a landing folder; it reads the
+stored final silver of that folder (built once per session, see
+``strata.plans.catalog``) and aggregates it.
 Revenue is the exact decimal sum of ``sales`` rounded once to cents, halves
 away from zero, unless a report says it is unrounded. NULL grouping keys form
 groups of their own.
@@ -23,6 +24,7 @@ from strata.operators.ranking import equal_buckets, global_rank, top_n, top_per_
 from strata.operators.sketches import approx_distinct, approx_quantiles, stratified_sample
 from strata.operators.timeseries import gap_filled_daily, trailing, trend
 from strata.plans import silver
+from strata.plans.catalog import silver_table
 from strata.plans.source import RetailSource
 from strata.session import checkpointed, run_folder
 from strata.plans.store import TableStore
@@ -30,7 +32,8 @@ from strata.sources.schemas import SILVER_COLUMNS
 
 
 def final_silver(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.final_silver(RetailSource(spark, folder))
+    """Stored silver after the base build and every daily file."""
+    return silver_table(spark, folder)
 
 
 def _name_order(col: str):
@@ -438,7 +441,7 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 def point_in_time_segment_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per segment using each customer's segment in force on the order date."""
     source = RetailSource(spark, folder)
-    fs = silver.final_silver(source)
+    fs = final_silver(spark, folder)
     # One row per (customer, order date) before the lookup: the join sees
     # distinct days, not lines, however many lines a hot customer has.
     per_day = fs.groupBy("customer_id", "order_date").agg(exact_sum("sales").alias("_rev"), line_count().alias("_lines"))

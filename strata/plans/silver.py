@@ -149,11 +149,13 @@ def batch_metrics(source: RetailSource, final: DataFrame, base_rows: int | Colum
     )
     raw = daily.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_in"))
     inserted = final.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
-    joined = (
-        per_file.join(raw, "file_name")
-        .join(inserted, "file_name", "left")
-        .withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("long"))
-    )
+    return running_silver_total(per_file.join(raw, "file_name").join(inserted, "file_name", "left"), base_rows)
+
+
+def running_silver_total(per_file: DataFrame, base_rows: int | Column) -> DataFrame:
+    """Per-file metrics with ``silver_total``: the base size plus the inserts
+    of every file up to this one in load order."""
+    joined = per_file.withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("long"))
     # One row per file: a window over all files in load order, small by nature.
     order = Window.orderBy(F.col("file_time").asc_nulls_last(), F.col("file_name").asc_nulls_last())
     running = F.sum("inserted").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -10,6 +10,17 @@ from strata.operators.conform import StarDimensions
 from strata.sources.raw import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's cores when its scan has fewer
+    partitions than that (a fact stored as one large row group would otherwise
+    be parsed and pre-sorted by one task). Inputs already split into at least
+    that many partitions, as any large table is, are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class RetailSource:
     """Raw tables read from ``folder`` (``<name>.parquet`` or ``<name>.csv``)
@@ -24,11 +35,11 @@ class RetailSource:
 
     def base_lines(self) -> DataFrame:
         """The base extract of the fact, correction files included."""
-        return self.table("order_lines")
+        return spread(self.table("order_lines"))
 
     def daily_lines(self) -> DataFrame:
         """Lines of the daily files that arrive after the base extract."""
-        return self.table("order_line_batches")
+        return spread(self.table("order_line_batches"))
 
     def dimensions(self) -> StarDimensions:
         return StarDimensions(
