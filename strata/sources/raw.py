@@ -32,29 +32,38 @@ def read_table(
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
     """A CSV file or folder with a header, typed by ``schema`` rather than inferred.
 
     ``escape='"'`` makes doubled quotes inside quoted fields round-trip, so a
     product name holding both a comma and a quote is not split in two. Values
     that do not fit their declared type become NULL instead of failing the load.
+    Outer spaces are kept: they are part of the raw text. ``null_value`` is the
+    field text read as NULL (empty by default; pick another marker to tell
+    NULL from empty text).
     """
     return (
         spark.read.schema(schema)
+        .option("nullValue", null_value)
         .option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .csv(path)
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, null_value: str = "") -> None:
     """Write ``df`` as CSV with a header in the form ``read_csv`` reads back."""
     (
         df.write.mode("overwrite")
+        .option("nullValue", null_value)
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
