@@ -239,3 +239,22 @@ def ship_mode_code_map(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = per.join(codes, F.lower(trim_spaces("ship_mode_text")) == codes["_m"], "left")
     return joined.select("ship_mode_text", "ship_mode_id", "lines")
+
+
+def silver_with_region_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Final silver with the region lookup's market, the planner choosing the
+    join (the lookup is broadcast once proven small)."""
+    source = RetailSource(spark, folder)
+    return region_join(silver_table(spark, folder), source.table("region_markets"))
+
+
+def silver_with_region_market_broadcast(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows with the lookup broadcast by hint: no shuffle of silver."""
+    source = RetailSource(spark, folder)
+    return region_join(silver_table(spark, folder), source.table("region_markets"), broadcast=True)
+
+
+def silver_with_region_market_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows through a sort-merge join, both sides shuffled on region."""
+    source = RetailSource(spark, folder)
+    return region_join(silver_table(spark, folder), source.table("region_markets"), broadcast=False)
