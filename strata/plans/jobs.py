@@ -146,13 +146,15 @@ def _fingerprint(df: DataFrame) -> DataFrame:
 
 
 def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every daily file, then load them all again: neither silver nor
-    quarantine may change. Compares row counts and whole-row fingerprints."""
+    """Load every daily file one at a time, then replay them all (together,
+    through one merge that applies them in the same load order): neither
+    silver nor quarantine may change. Compares row counts and whole-row
+    fingerprints before and after."""
     lh = lakehouse(spark, folder, "replay")
     lh.build_silver()
     lh.load_files()
     before = {name: _fingerprint(lh.store.read(name)).first() for name in (SILVER, QUARANTINE)}
-    lh.load_files(replay=True)
+    lh.merge_daily(lh.source.daily_lines(), [f for f, _ in lh.daily_files()])
     rows = []
     for name, label in ((SILVER, "silver"), (QUARANTINE, "quarantine")):
         after = _fingerprint(lh.store.read(name)).first()

@@ -68,12 +68,12 @@ class RetailLakehouse:
         self._silver_rows: int | None = None
 
     def dimensions(self) -> PreparedDimensions:
-        """The dimensions reduced to one row per key, staged and size-checked
-        once per lakehouse, then reused by every daily load."""
+        """The dimensions reduced to one row per key and size-checked once per
+        lakehouse, then reused by every daily load."""
         if self._dims is None:
-            self._dims = PreparedDimensions.prepare(
-                self.source.dimensions(), lambda df, key: self._stage(df, f"dim_{key}")
-            )
+            # Kept in memory (spilling to disk) for the many loads that join
+            # them; a lost executor recomputes them from the raw tables.
+            self._dims = PreparedDimensions.prepare(self.source.dimensions(), lambda df, key: df.persist())
         return self._dims
 
     # ----------------------------------------------------------------- bronze
@@ -321,7 +321,7 @@ class RetailLakehouse:
 
     def load_file(self, file_name: str, **kwargs) -> dict:
         """Load one daily file (see ``merge_daily``)."""
-        daily = self.source.daily_lines().filter(F.col("file_name") == F.lit(file_name))
+        daily = self.source.table("order_line_batches").filter(F.col("file_name") == F.lit(file_name))
         return self.merge_daily(daily, [file_name], **kwargs)[0]
 
     def loaded_files(self) -> set[str]:
