@@ -33,6 +33,11 @@ def customer_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def sorted_report(table: DataFrame, key: str) -> DataFrame:
+    """A gold table listed by revenue, highest first (ties by ``key``, NULL last)."""
+    return table.orderBy(F.desc("revenue"), F.col(key).asc_nulls_last())
+
+
 GOLD_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "gold_sales_daily": sales_daily,
     "gold_sales_region": sales_region,

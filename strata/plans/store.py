@@ -64,9 +64,15 @@ class TableStore:
             self._schemas.pop(name)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> None:
-        """Overwrite only the partitions that occur in ``df``; others stay."""
+        """Overwrite only the partitions that occur in ``df``; others stay.
+
+        Rows are rebalanced on the partition columns first, so each partition
+        folder gets few files, while adaptive execution still splits a very
+        large partition over several tasks.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
@@ -99,3 +105,27 @@ class TableStore:
 
     def count(self, name: str) -> int:
         return self.read(name).count()
+
+    def publish(self, database: str, names: Sequence[str]) -> None:
+        """Make stored tables readable by name (``spark.table("db.name")`` or SQL).
+
+        Creates the database if absent and registers each table as an external
+        Parquet table over its folder, so the catalog holds names only and the
+        data stays where the jobs wrote it.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+            self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")
+
+    def as_view(self, name: str, view: str | None = None) -> DataFrame:
+        """Expose a stored table to SQL as a temporary view of this session."""
+        df = self.read(name)
+        df.createOrReplaceTempView(view or name)
+        return df
+
+    def preview(self, name: str, n: int = 5) -> DataFrame:
+        """The first ``n`` rows of a table in a fixed order (every column
+        ascending), so a preview is the same on every run."""
+        df = self.read(name)
+        return df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).limit(n)

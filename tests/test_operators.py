@@ -169,3 +169,18 @@ def test_models_produce_complete_outputs(spark, tiny_dir):
     assert forecast.count() == 3 * markets
     delay = reports.ship_delay_model(spark, tiny_dir).first()
     assert delay["holdout_rmse"] < delay["baseline_rmse"]
+
+
+def test_published_tables_views_and_previews(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.replace("gold_sales_region", spark.createDataFrame(
+        [("b", 2.0), ("a", 2.0), (None, 9.0), ("c", 1.0)], "region string, revenue double"))
+    store.publish("strata_test", ["gold_sales_region"])
+    assert spark.table("strata_test.gold_sales_region").count() == 4
+    store.as_view("gold_sales_region", "regions_view")
+    assert spark.sql("SELECT count(*) FROM regions_view").first()[0] == 4
+    assert [r[0] for r in store.preview("gold_sales_region", 2).collect()] == ["a", "b"]
+    from strata.plans.gold import sorted_report
+
+    ordered = [r[0] for r in sorted_report(store.read("gold_sales_region"), "region").collect()]
+    assert ordered == [None, "a", "b", "c"]
