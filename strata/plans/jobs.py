@@ -137,7 +137,7 @@ def _fingerprint(df: DataFrame) -> DataFrame:
     multisets give equal fingerprints."""
     cols = [F.col(c) for c in df.columns]
     h1 = F.xxhash64(*cols)
-    h2 = F.hash(*cols).cast("long") * F.lit(2654435761) + F.xxhash64(F.lit("salt"), *cols)
+    h2 = F.xxhash64(F.lit("second fingerprint"), *cols)
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(h1.cast("decimal(38,0)")).alias("h1"),

@@ -184,3 +184,13 @@ def test_published_tables_views_and_previews(spark):
 
     ordered = [r[0] for r in sorted_report(store.read("gold_sales_region"), "region").collect()]
     assert ordered == [None, "a", "b", "c"]
+
+
+def test_fingerprint_is_order_free_and_sees_changes(spark):
+    from strata.plans.jobs import _fingerprint
+
+    a = spark.createDataFrame([(1, "x", None), (2, "y", 3.5), (2, "y", 3.5)], "k long, v string, d double")
+    b = spark.createDataFrame([(2, "y", 3.5), (1, "x", None), (2, "y", 3.5)], "k long, v string, d double").repartition(3)
+    c = spark.createDataFrame([(1, "x", None), (2, "y", 3.5), (2, "y", 3.6)], "k long, v string, d double")
+    assert tuple(_fingerprint(a).first()) == tuple(_fingerprint(b).first())
+    assert tuple(_fingerprint(a).first()) != tuple(_fingerprint(c).first())
