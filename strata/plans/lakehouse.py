@@ -216,6 +216,12 @@ class RetailLakehouse:
         files = list(files)
         if not files:
             return []
+        survivors, metrics = self._stage_survivors(daily, files)
+        return self._apply(survivors, files, metrics, stop_before_quarantine, recount_inserted)
+
+    def _stage_survivors(self, daily: DataFrame, files: Sequence[str], label: str = "daily"):
+        """Stage the classified survivors of ``daily`` (one write), observing
+        each file's raw rows, survivors and valid survivors as it is written."""
         seen = Observation()
         per_file = []
         for i, f in enumerate(files):
@@ -227,7 +233,7 @@ class RetailLakehouse:
                 F.count_if(here & is_valid()).alias(f"v{i}"),
             ]
         staged = batch_survivors(self.source, daily, self.dimensions()).observe(seen, *per_file)
-        survivors = self._stage(staged, "daily")
+        survivors = self._stage(staged, label)
         m = seen.get
         metrics = {}
         for i, f in enumerate(files):
@@ -240,7 +246,20 @@ class RetailLakehouse:
                 "valid": int(m[f"v{i}"] or 0),
                 "invalid": n - int(m[f"v{i}"] or 0),
             }
+        return survivors, metrics
 
+    def _apply(
+        self,
+        survivors: DataFrame,
+        files: Sequence[str],
+        metrics: dict[str, dict],
+        stop_before_quarantine: bool = False,
+        recount_inserted: bool = False,
+    ) -> list[dict]:
+        """Merge staged survivors of ``files`` into silver, append their
+        rejects to quarantine and log each file (three writes)."""
+        files = list(files)
+        metrics = {f: dict(metrics[f]) for f in files}
         n_valid = sum(x["valid"] for x in metrics.values())
         inserts = new_rows(
             self.silver().select("row_id"), first_accepted(survivors), ["row_id"], source_rows=n_valid
@@ -348,16 +367,22 @@ class RetailLakehouse:
         order = [f for f, _ in self.daily_files()]
         wanted = order if files is None else [f for f in order if f in set(files)]
         done = set() if replay else self.loaded_files()
-        first_pending = True
-        for f in wanted:
-            if f in done:
-                continue
-            self.load_file(
-                f,
+        pending = [f for f in wanted if f not in done]
+        if not pending:
+            return
+        # Each file's survivors depend only on that file, not on what silver
+        # holds, so all pending files are deduplicated, validated and enriched
+        # in one staged job; the merges below still run one file at a time.
+        daily = self.source.table("order_line_batches").filter(F.col("file_name").isin(pending))
+        staged, metrics = self._stage_survivors(daily, pending, "pending")
+        for i, f in enumerate(pending):
+            self._apply(
+                staged.filter(F.col("file_name") == F.lit(f)),
+                [f],
+                metrics,
                 stop_before_quarantine=(f == stop_before_quarantine_of),
-                recount_inserted=first_pending and not replay,
+                recount_inserted=(i == 0 and not replay),
             )
-            first_pending = False
 
     def backfill(self) -> dict[str, int]:
         """Bring silver and quarantine to their state after the base build and
