@@ -23,7 +23,6 @@ from strata.operators.models import delay_regression, kmeans_clusters, linear_tr
 from strata.operators.ranking import equal_buckets, global_rank, top_n, top_per_group
 from strata.operators.sketches import approx_distinct, approx_quantiles, stratified_sample
 from strata.operators.timeseries import gap_filled_daily, trailing, trend
-from strata.plans import silver
 from strata.plans.catalog import silver_table
 from strata.plans.source import RetailSource
 from strata.session import checkpointed, run_folder
