@@ -8,6 +8,7 @@ runs never overwrite one another and a job only ever removes what it created.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,8 +17,16 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output, read from the session's settings."""
+    """The shared folder for job output, read from the session's settings.
+
+    When it is unset and Spark runs in local mode (one machine, so any folder is
+    shared), a scratch folder is set for the session; on a cluster an unset
+    folder is an error rather than a silent machine-local fallback.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="strata-local-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
