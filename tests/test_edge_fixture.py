@@ -120,3 +120,14 @@ def test_incremental_gold_equals_rebuild(spark, with_batch):
 def test_closed_form_matches_reference(spark, with_batch):
     src = RetailSource(spark, with_batch)
     assert_same_rows(silver.final_silver(src).toPandas(), duck(with_batch, reference_sql("incremental_sequence")))
+
+
+def test_month_partitions_read_back_by_month(spark, with_batch):
+    from strata.plans.catalog import built_lakehouse
+
+    whole = jobs.silver_month_partitions(spark, with_batch)
+    lh = built_lakehouse(spark, with_batch)
+    one = spark.read.parquet(lh.store.path("silver_by_month") + "/the_month=2021-03")
+    expected = lh.silver().filter("date_format(order_date, 'yyyy-MM') = '2021-03'")
+    assert sorted(r["row_id"] for r in one.collect()) == sorted(r["row_id"] for r in expected.collect())
+    assert whole.count() == lh.silver().count()
