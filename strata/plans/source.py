@@ -15,10 +15,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than that (a fact stored as one large row group would otherwise
     be parsed and pre-sorted by one task). Inputs already split into at least
     that many partitions, as any large table is, are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (remote clients) read as is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 @dataclass(frozen=True)
