@@ -131,3 +131,24 @@ def test_month_partitions_read_back_by_month(spark, with_batch):
     expected = lh.silver().filter("date_format(order_date, 'yyyy-MM') = '2021-03'")
     assert sorted(r["row_id"] for r in one.collect()) == sorted(r["row_id"] for r in expected.collect())
     assert whole.count() == lh.silver().count()
+
+
+def test_csv_landing_gives_the_same_layers(spark, with_batch):
+    from strata.sources.raw import write_csv
+    from strata.sources.schemas import RAW_TABLES
+
+    # The fixture holds no empty texts, so the default empty-field NULL marker round-trips it.
+    csv_folder = tempfile.mkdtemp(prefix="fixture-csv-")
+    for name in RAW_TABLES:
+        write_csv(spark.read.parquet(f"{with_batch}/{name}.parquet"), f"{csv_folder}/{name}.csv")
+    csv_lake = RetailLakehouse(RetailSource(spark, csv_folder, "csv"), tempfile.mkdtemp(prefix="store-"))
+    bronze = {r["table_name"]: (r["rows"], r["audited"]) for r in csv_lake.bronze_load().collect()}
+    assert bronze["order_lines"] == (len(fixtures.BASE), True)
+    assert bronze["order_line_batches"] == (len(fixtures.DAILY), True)
+    csv_lake.build_silver()
+    csv_lake.load_files()
+    parquet_lake = lakehouse(spark, with_batch)
+    parquet_lake.build_silver()
+    parquet_lake.load_files()
+    assert_same_rows(csv_lake.silver().toPandas(), parquet_lake.silver().toPandas())
+    assert_same_rows(csv_lake.quarantine().toPandas(), parquet_lake.quarantine().toPandas())
