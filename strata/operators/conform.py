@@ -159,10 +159,3 @@ def enrich_lines(
             side = F.broadcast(side)
         out = out.join(side, dim.key, "left")
     return out
-
-
-def conform_lines(lines: DataFrame, dims: StarDimensions, columns: Sequence[str]) -> DataFrame:
-    """Standardise, keep one copy per ``row_id`` and enrich: silver's survivors."""
-    fact_cols = [c for c in lines.columns]
-    survivors = dedup_latest(standardise_fact(lines), ["row_id"], fact_cols)
-    return enrich_lines(survivors, dims).select(*columns)
