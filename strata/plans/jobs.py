@@ -78,15 +78,14 @@ def dedup_latest_lines(spark: SparkSession, folder: str) -> DataFrame:
 def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
     """Every enriched base row is either a dropped older copy, valid or rejected."""
     source = RetailSource(spark, folder)
-    enriched = enriched_order_lines(spark, folder).agg(F.count(F.lit(1)).alias("input_rows"))
-    survivors = silver.base_survivors(source).agg(
+    input_rows = enriched_order_lines(spark, folder).count()
+    split = silver.base_survivors(source).agg(
         F.count_if(is_valid()).alias("valid"), F.count_if(~is_valid()).alias("rejected")
-    )
-    return enriched.crossJoin(survivors).select(
-        "input_rows",
-        (F.col("input_rows") - F.col("valid") - F.col("rejected")).alias("dropped"),
-        "valid",
-        "rejected",
+    ).first()
+    valid, rejected = int(split["valid"]), int(split["rejected"])
+    return spark.createDataFrame(
+        [(input_rows, input_rows - valid - rejected, valid, rejected)],
+        "input_rows bigint, dropped bigint, valid bigint, rejected bigint",
     )
 
 
