@@ -8,10 +8,13 @@ embedding, label) or ``labels`` (doc_id, toxic, ...), stored as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, simhash
+from strata.llm import bpe, exact_dedup, pii, secrets, simhash
+from strata.llm.spans import joined
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,3 +33,42 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(
         F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def _span_digests(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """(id, spans) as counts of ``kinds``, a digest of their positions, and all positions."""
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(joined(_of_kinds(*kinds)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document: counts, digest and positions."""
+    out = secrets.scan_secrets(_table(spark, folder, "documents"))
+    return _span_digests(out, secrets.BASE_KINDS)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document: counts, digest and positions."""
+    return _span_digests(pii.find_personal_data(_table(spark, folder, "documents")), pii.BASE_KINDS)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded to byte-level BPE tokens and decoded again.
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default the environment
+    variable TOKENIZER_DIR names it."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = bpe.decode(bpe.encode(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return out.select(
+        F.col("id").alias("doc_id"),
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
