@@ -13,9 +13,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, pii, secrets, simhash
+from strata.llm import bpe, exact_dedup, packing, pii, secrets, simhash, toxicity
 from strata.llm.spans import joined
 
+#: Documents that score this much count as toxic.
+TOXIC = 0.7
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -72,3 +75,27 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
         F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces in length buckets and token-budget batches, its
+    words taken as tokens."""
+    docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), packing.word_count(F.col("text")).alias("n_tokens"))
+    return packing.pack(docs).withColumnRenamed("id", "doc_id")
+
+
+def _held_out(doc_id: Column) -> Column:
+    """Documents whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labels."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(docs, _table(spark, folder, "labels").filter(~_held_out(F.col("doc_id"))))
+    return toxicity.score(docs, model).select(
+        F.col("id").alias("doc_id"),
+        _held_out(F.col("id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC).cast("int").alias("predicted"),
+    )
