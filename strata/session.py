@@ -41,11 +41,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/strata-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def join_path(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
-
-
 def checkpointed(df):
     """``df`` checkpointed (reliably) to the shared folder, cutting its lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df):
+    """``df`` written as Parquet under the shared folder and read back."""
+    path = run_folder(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
