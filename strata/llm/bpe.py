@@ -50,9 +50,8 @@ class Vocabulary:
     def __init__(self, tokenizer: str):
         model = json.loads(tokenizer)
         letters = _byte_letters()
-        as_bytes = lambda token: bytes(letters[c] for c in token)
         ids = model["model"]["vocab"]
-        self.ids = {as_bytes(token): i for token, i in ids.items()}
+        self.ids = {bytes(letters[c] for c in token): i for token, i in ids.items()}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.bytes = {i: b for b, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["model"]["merges"]]

@@ -50,6 +50,10 @@ def best_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
     return sorted([*bounds, int(lengths[at - 1])])
 
 
+def _of_bucket(values: list[int]) -> Column:
+    return F.element_at(F.array(*map(F.lit, values)), F.col("bucket") + 1)
+
+
 def pack(
     sequences: DataFrame, max_tokens: int = 2048, buckets: int = 8, batch_tokens: int = 65_536, id_col: str = "id", tokens_col: str = "n_tokens"
 ) -> DataFrame:
@@ -74,16 +78,15 @@ def pack(
     if not bounds:
         bounds = [max_tokens]
     rows = [sum(n for length, n in histogram.items() if low < length <= high) for low, high in zip([-1, *bounds], bounds, strict=False)]
-    pick = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("bucket") + 1)
     bucket = sum((F.when(F.col("n_tokens") > b, 1).otherwise(0) for b in bounds[:-1]), F.lit(0))
     placed = (
         pieces.withColumn("bucket", bucket)
-        .withColumn("bound", pick(bounds))
+        .withColumn("bound", _of_bucket(bounds))
         .withColumn("mixed", F.xxhash64("id", "piece"))
-        .withColumn("shelf", F.pmod("mixed", pick([n // SHELF_ROWS + 1 for n in rows])).cast("int"))
+        .withColumn("shelf", F.pmod("mixed", _of_bucket([n // SHELF_ROWS + 1 for n in rows])).cast("int"))
     )
     place = F.row_number().over(Window.partitionBy("bucket", "shelf").orderBy("mixed", "id", "piece")) - 1
-    fits = pick([max(1, batch_tokens // max(1, b)) for b in bounds])
+    fits = _of_bucket([max(1, batch_tokens // max(1, b)) for b in bounds])
     return placed.withColumn("batch", F.floor(place / fits).cast("int")).select(
         "id", "piece", "first_token", "n_tokens", "bucket", "bound", "shelf", "batch"
     )

@@ -83,14 +83,17 @@ def _valid() -> Column:
     )
 
 
+def _letter(vote: Column) -> Column:
+    return F.when(vote, "y").when(~vote, "n").otherwise("-")
+
+
 def _votes() -> Column:
     """One letter for each labeler: y (personal data), n (not), - (no opinion)."""
     known = F.lit(None).cast("boolean")
     for kind, pattern in GAZETTEER.items():
         known = F.when(F.col("kind") == kind, F.col("match").rlike(pattern)).otherwise(known)
-    letter = lambda c: F.when(c, "y").when(~c, "n").otherwise("-")
     context = F.when(F.col("before").rlike(ANNOUNCES), "y").when(F.col("before").rlike(DENIES), "n").otherwise("-")
-    return F.concat(letter(F.col("valid")), letter(known), context)
+    return F.concat(_letter(F.col("valid")), _letter(known), context)
 
 
 def reliabilities(counts: dict[str, int], rounds: int = EM_ROUNDS) -> tuple[dict[str, float], list[dict[str, dict[str, float]]]]:
@@ -100,8 +103,7 @@ def reliabilities(counts: dict[str, int], rounds: int = EM_ROUNDS) -> tuple[dict
     for every labeler the probability of each vote given either truth."""
     if not counts:
         return {}, []
-    share = lambda p: (1 + 2 * p.count("y")) / (2 + 2 * (p.count("y") + p.count("n")))
-    posterior = {p: share(p) for p in counts}
+    posterior = {p: (1 + 2 * p.count("y")) / (2 + 2 * (p.count("y") + p.count("n"))) for p in counts}
     labelers = range(len(next(iter(counts))))
     for _ in range(rounds):
         total = {"yes": 1.0, "no": 1.0}

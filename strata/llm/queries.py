@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, exact_dedup, packing, pii, secrets, simhash, toxicity
+from strata.llm import bpe, embedding_join, exact_dedup, lines, packing, passages, pii, secrets, simhash, toxicity
 from strata.llm.spans import joined
 
 #: Documents that score this much count as toxic.
@@ -84,7 +84,7 @@ def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack(docs).withColumnRenamed("id", "doc_id")
 
 
-def _held_out(doc_id: Column) -> Column:
+def held_out(doc_id: Column) -> Column:
     """Documents whose labels are never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
@@ -92,10 +92,28 @@ def _held_out(doc_id: Column) -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labels."""
     docs = _table(spark, folder, "documents")
-    model = toxicity.train(docs, _table(spark, folder, "labels").filter(~_held_out(F.col("doc_id"))))
+    model = toxicity.train(docs, _table(spark, folder, "labels").filter(~held_out(F.col("doc_id"))))
     return toxicity.score(docs, model).select(
         F.col("id").alias("doc_id"),
-        _held_out(F.col("id")).alias("held_out"),
+        held_out(F.col("id")).alias("held_out"),
         "score",
         (F.col("score") >= TOXIC).cast("int").alias("predicted"),
     )
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, within its label."""
+    out = embedding_join.near_vectors(_table(spark, folder, "embeddings"))
+    return out.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def fuzzy_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without lines that occur, or nearly occur, earlier in the table."""
+    out = lines.remove_repeated_lines(_table(spark, folder, "documents"))
+    return out.select(F.col("id").alias("doc_id"), "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 200-byte strings that also start elsewhere."""
+    out = passages.remove_repeated(_table(spark, folder, "documents"))
+    return out.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

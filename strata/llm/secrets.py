@@ -10,7 +10,7 @@ joins findings back to all paths. Only SQL functions touch the texts.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.spans import find_spans
@@ -77,3 +77,18 @@ def scan_secrets(docs: DataFrame, ledger: str | None = None, id_col: str = "doc_
     return paths.join(broadcast_if_bounded(hits, 20_000), "blob", "left").select(
         "id", "blob", F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans")
     )
+
+
+def masked(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """``text`` with ``mark`` in place of each span; spans that overlap share one."""
+
+    def step(done: Column, s: Column) -> Column:
+        before = F.substring(text, done["at"].cast("int") + 1, (s["start"] - done["at"]).cast("int"))
+        longer = F.concat(done["text"], before, F.lit(mark))
+        return F.struct(
+            F.greatest(done["at"], s["end"]).alias("at"),
+            F.when(s["start"] < done["at"], done["text"]).otherwise(longer).alias("text"),
+        )
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    return F.aggregate(spans, start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text))))

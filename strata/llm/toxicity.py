@@ -18,20 +18,33 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import broadcast_if_bounded
 
 #: What a typed sign may stand for.
 LOOK_ALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
-}
+    "0": "o",
+    "1": "il",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "*": "aeiou",
+}
 SEPARATORS = ".-_*~'`·,"
 #: Costs, as negative logarithms, of a replaced, an inserted and a repeated character.
 REPLACED, INSERTED, REPEATED = 1.5, 1.0, 1.0
@@ -230,14 +243,19 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     return model
 
 
+def scorer(model: Model) -> Callable[[Column | str], Column]:
+    """A column function that scores texts; a null text counts as empty."""
+
+    @F.pandas_udf("double")
+    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([model.score(t or "") for t in texts], dtype="float64")
+
+    return scores
+
+
 def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score), one row per row of ``docs``; higher is likelier toxic. A null
     text is empty and gets a score too. Other columns are ignored, whatever
     their names."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(t or "") for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["id", "score"])
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, score double")
+    return docs.select(F.col(id_col).cast("long").alias("id"), scorer(model)(F.col(text_col)).alias("score"))
