@@ -1,8 +1,8 @@
 """Joins with a checked broadcast side.
 
 A side is broadcast only after a bounded count has shown that it holds at
-most ``max_rows`` rows of bounded size; otherwise the join is left to Spark's planner, which
-shuffles both sides (sort-merge) and lets adaptive execution re-plan at run
+most ``max_rows`` rows of bounded size; otherwise the join is left to Spark's
+planner, which shuffles both sides (sort-merge) and lets adaptive execution re-plan at run
 time, including splitting a hot key's partition on the fact side.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 # Largest side, in rows and in bytes of their values, that is ever broadcast.
 MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def _value_bytes(column: Column, kind: DataType) -> Column:
