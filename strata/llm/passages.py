@@ -2,17 +2,19 @@
 
 A byte is removed when a string of ``length`` bytes that covers it also starts
 anywhere else. A suffix array over the corpus would answer this from neighbours'
-common prefixes; here the same tuples (name of a prefix, place) are carried
-through Spark's external sort and aggregation in three inductions, each of which
-names longer prefixes for fewer places:
+common prefixes; here such tuples (names of a common and of a whole string, place)
+are carried through Spark's external sort and aggregation by recursive induction:
 
 1. Every window of ``length`` bytes chooses one sampled place inside it, the
-   smallest hash of the ``GRAM`` bytes there. Equal windows choose equal places,
-   so a sampled gram that occurs once ends the search for all its windows.
-2. The windows that share a place form a run. Runs with equal text repeat whole,
-   which settles exact copies of any number without comparing their windows.
-3. One run of each different text is left where runs of one gram differ, as at
-   the edge of a repeated passage. Only there is each window named.
+   smallest hash of the bytes there. Equal windows choose equal places. The
+   windows that share a place form a run.
+2. A run is named by the string that all its windows hold and by the string that
+   they cover together. If no other run shares the first name, none of its windows
+   repeats. If another shares both, all of them do, which settles exact copies of
+   any number at once.
+3. Where runs share the first name only, as at the edge of a repeated passage, one
+   run of each different text is cut into shorter runs, counted from the sampled
+   place, and goes through step 2 again, down to single windows.
 
 Counts combine before every shuffle, so a passage found in a third of all
 documents is a count, never a group that one task must hold.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ from strata.session import stored
 LENGTH = 200
 #: Windows that may share one sampled place.
 REACH = 128
+#: Windows of a run at each further step of the recursion.
+STEPS = (8, 1)
 BASE = 0x9E3779B97F4A7C15
 CHUNK = 1 << 18
 
@@ -64,9 +69,10 @@ class Hasher:
         return h ^ (h >> np.uint64(32))
 
     def runs(self, data: np.ndarray) -> tuple[np.ndarray, ...]:
-        """(gram, whole, first, last) of each run of windows that choose one place:
-        the hashes of the gram there and of the run's text, and the run's first
-        and last window. ``data`` holds at least one window."""
+        """(core, whole, first, more, place) of each run of windows that choose one
+        place: the hashes of the string all hold, which starts at that place, and
+        of the string they cover, the first window, how many follow it and the
+        place, counted from the first window. ``data`` holds at least one window."""
         sums = self.sums(data)
         n = len(data) - self.gram + 1
         grams = self.hashes(sums, slice(0, n), slice(self.gram, self.gram + n))
@@ -81,7 +87,23 @@ class Hasher:
         places = np.minimum(to_come[:windows], so_far[REACH - 1 : REACH - 1 + windows]) & np.uint64((1 << 19) - 1)
         first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
         last = np.r_[first[1:], windows] - 1
-        return grams[places[first].astype(np.int64)], self.hashes(sums, first, last + self.length), first, last
+        place = places[first].astype(np.int64)
+        return grams[place], self.hashes(sums, first, last + self.length), first, last - first, place - first
+
+    def parts(self, data: np.ndarray, first: np.ndarray, more: np.ndarray, place: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+        """Runs cut into runs of ``width`` windows at most, as ``runs`` gives them
+        and with the run each is from. Cuts lie at multiples of ``width`` before
+        the place, so equal windows fall into equal parts."""
+        sums = self.sums(data)
+        lowest = (place - more) // width
+        sizes = place // width - lowest + 1
+        of = np.repeat(np.arange(len(first)), sizes)
+        part = lowest[of] + np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        at = first[of] + place[of]
+        start = np.maximum(first[of], at - part * width - width + 1)
+        last = np.minimum(first[of] + more[of], at - part * width)
+        core = self.hashes(sums, at - part * width, at - part * width - width + 1 + self.length)
+        return core, self.hashes(sums, start, last + self.length), start, last - start, at - start, of
 
 
 def _chunks(text: pa.Scalar, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -93,7 +115,7 @@ def _chunks(text: pa.Scalar, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
-    """(gram, whole, id, first, last) of every run of windows."""
+    """(core, whole, id, first, more, place) of every run of windows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(length)
@@ -101,38 +123,61 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
             found = []
             for i, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 for at, data in _chunks(text, length):
-                    gram, whole, first, last = hasher.runs(data)
-                    found.append((gram.view(np.int64), whole.view(np.int64), np.full(len(gram), i), first + at, last + at))
+                    core, whole, first, more, place = hasher.runs(data)
+                    found.append((core.view(np.int64), whole.view(np.int64), np.full(len(core), i), first + at, more.astype(np.int32), place.astype(np.int32)))
             if found:
                 columns = map(np.concatenate, zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "whole", "id", "first", "last"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "whole", "id", "first", "more", "place"])
 
-    return texts.mapInArrow(run, "gram long, whole long, id long, first long, last long")
+    return texts.mapInArrow(run, "core long, whole long, id long, first long, more int, place int")
 
 
-def _windows(runs: DataFrame, length: int) -> DataFrame:
-    """(gram, whole, id, first, last, alone) of every window of ``runs`` (id, text,
-    runs), as runs of one window."""
+def _parts(edges: DataFrame, length: int, width: int) -> DataFrame:
+    """(core, whole, id, first, more, place, alone) from (id, text, runs)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher(length)
         for batch in batches:
+            found = []
             for i, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                gram, first, last, alone = (runs.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+                first, more, place, alone = (runs.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
                 for at, data in _chunks(text, length):
                     here = np.flatnonzero((first >= at) & (first < at + CHUNK))
-                    sizes = last[here] - first[here] + 1
-                    starts = np.repeat(first[here] - at - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum()) if len(here) else here
-                    whole = hasher.hashes(hasher.sums(data), starts, starts + length)
-                    columns = (np.repeat(gram[here], sizes), whole.view(np.int64), np.full(len(starts), i), starts + at, np.repeat(alone[here], sizes))
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["gram", "whole", "id", "first", "alone"])
+                    if len(here):
+                        core, whole, start, rest, offset, of = hasher.parts(data, first[here] - at, more[here].astype(np.int64), place[here].astype(np.int64), width)
+                        found.append((core.view(np.int64), whole.view(np.int64), np.full(len(core), i), start + at, rest.astype(np.int32), offset.astype(np.int32), alone[here][of]))
+            if found:
+                columns = map(np.concatenate, zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "whole", "id", "first", "more", "place", "alone"])
 
-    return runs.mapInArrow(run, "gram long, whole long, id long, first long, alone boolean")
+    return edges.mapInArrow(run, "core long, whole long, id long, first long, more int, place int, alone boolean")
+
+
+def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    """(id, first, more) of runs whose windows all start elsewhere too; together
+    they hold every such window."""
+    runs = _runs(texts, length)
+    shared = runs.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
+    runs = stored(runs.join(shared, "core").withColumn("alone", F.lit(True)))
+    repeated = []
+    for width in (*STEPS, None):
+        groups = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "more", "place")).alias("run"), F.bool_or("alone").alias("alone"))
+        groups = stored(groups)
+        copies = groups.filter("n > 1 and alone").select("core", "whole")
+        repeated.append(runs.filter("alone").join(copies, ["core", "whole"]).select("id", "first", "more"))
+        if width is None:
+            break
+        groups = groups.select("core", "run", (F.col("alone") & (F.col("n") == 1)).alias("alone"))
+        differing = groups.groupBy("core").agg(F.count(F.lit(1)).alias("texts"), F.bool_or("alone").alias("open")).filter("texts > 1 and open")
+        edges = groups.join(differing.select("core"), "core").groupBy("run.id")
+        edges = stored(edges.agg(F.collect_list(F.struct("run.first", "run.more", "run.place", "alone")).alias("runs")))
+        runs = stored(_parts(texts.join(broadcast_if_bounded(edges), "id").select("id", "text", "runs"), length, width))
+    return reduce(DataFrame.union, repeated)
 
 
 def _covered(marks: DataFrame, length: int) -> DataFrame:
     """(id, spans) with each document's repeated windows as byte ranges."""
-    return marks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", (F.col("last") + length).alias("end")))).alias("spans"))
+    return marks.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", (F.col("first") + F.col("more") + length).alias("end")))).alias("spans"))
 
 
 def _cut(texts: DataFrame) -> DataFrame:
@@ -171,19 +216,5 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     other columns are ignored, whatever their names. An empty table gives an
     empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = _runs(texts, length)
-    grams = runs.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
-    near = stored(runs.join(grams, "gram"))
-    groups = near.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "last")).alias("run"))
-    groups = stored(groups)
-    copies = near.join(groups.filter("n > 1").select("gram", "whole"), ["gram", "whole"]).select("id", "first", "last")
-    differing = groups.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("gram")
-    edges = groups.join(differing, "gram").groupBy("run.id")
-    edges = stored(edges.agg(F.collect_list(F.struct("gram", "run.first", "run.last", (F.col("n") == 1).alias("alone"))).alias("runs")))
-    windows = _windows(texts.join(broadcast_if_bounded(edges), "id").select("id", "text", "runs"), length)
-    windows = stored(windows)
-    repeated = windows.groupBy("gram", "whole").agg(F.count(F.lit(1)).alias("n"), F.bool_or("alone").alias("alone"))
-    repeated = repeated.filter("n > 1 and alone").select("gram", "whole")
-    partly = windows.filter("alone").join(repeated, ["gram", "whole"]).select("id", "first", F.col("first").alias("last"))
-    covered = stored(_covered(copies.union(partly), length))
+    covered = stored(_covered(_repeated_runs(texts, length), length))
     return _cut(texts.join(broadcast_if_bounded(covered), "id", "left").select("id", "text", "spans"))
