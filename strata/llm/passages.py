@@ -28,10 +28,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.joins import broadcast_if_bounded
 from strata.session import stored
 
 LENGTH = 200
@@ -132,25 +132,54 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "core long, whole long, id long, first long, more int, place int")
 
 
-def _parts(edges: DataFrame, length: int, width: int) -> DataFrame:
-    """(core, whole, id, first, more, place, alone) from (id, text, runs)."""
+def _covered_text(edges: DataFrame) -> DataFrame:
+    """(id, origin, text, runs) of every run of (id, text, runs), with only the
+    bytes that its windows cover; ``origin`` is where they start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = Hasher(length)
         for batch in batches:
-            found = []
+            ids, texts = [], []
             for i, text, runs in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
-                first, more, place, alone = (runs.values.field(k).to_numpy(zero_copy_only=False) for k in range(4))
-                for at, data in _chunks(text, length):
-                    here = np.flatnonzero((first >= at) & (first < at + CHUNK))
-                    if len(here):
-                        core, whole, start, rest, offset, of = hasher.parts(data, first[here] - at, more[here].astype(np.int64), place[here].astype(np.int64), width)
-                        found.append((core.view(np.int64), whole.view(np.int64), np.full(len(core), i), start + at, rest.astype(np.int32), offset.astype(np.int32), alone[here][of]))
-            if found:
-                columns = map(np.concatenate, zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["core", "whole", "id", "first", "more", "place", "alone"])
+                data = text.as_buffer().to_pybytes()
+                first, end = (runs.values.field(k).to_pylist() for k in ("first", "end"))
+                ids += [i] * len(first)
+                texts += [data[a:b] for a, b in zip(first, end, strict=True)]
+            runs = batch.column(2).flatten()
+            columns = [pa.array(ids, pa.int64()), pa.array(texts, pa.binary()), *(runs.field(k) for k in ("first", "more", "place", "alone"))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text", "first", "more", "place", "alone"])
+
+    rows = edges.mapInArrow(run, "id long, text binary, first long, more int, place int, alone boolean")
+    return rows.select("id", F.col("first").alias("origin"), "text", F.array(F.struct("first", "more", "place", "alone")).alias("runs"))
 
-    return edges.mapInArrow(run, "core long, whole long, id long, first long, more int, place int, alone boolean")
+
+def _parts(runs: DataFrame, length: int, width: int) -> DataFrame:
+    """(core, whole, id, origin, first, more, place, alone) from (id, origin, text, runs)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher(length)
+        rows_at_once = CHUNK // (length + REACH)
+        for batch in batches:
+            for rows in (batch.slice(at, rows_at_once) for at in range(0, batch.num_rows, rows_at_once)):
+                ids, origins, texts, lists = rows.columns
+                data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+                sizes = pc.binary_length(texts).to_numpy()
+                row = np.repeat(np.arange(len(sizes)), pc.list_value_length(lists).to_numpy())
+                first, more, place, alone = (lists.flatten().field(k).to_numpy(zero_copy_only=False) for k in ("first", "more", "place", "alone"))
+                moved = (np.cumsum(sizes) - sizes - origins.to_numpy())[row]
+                core, whole, start, rest, offset, of = hasher.parts(data, first + moved, more.astype(np.int64), place.astype(np.int64), width)
+                columns = {
+                    "core": core.view(np.int64),
+                    "whole": whole.view(np.int64),
+                    "id": ids.to_numpy()[row][of],
+                    "origin": origins.to_numpy()[row][of],
+                    "first": start - moved[of],
+                    "more": rest.astype(np.int32),
+                    "place": offset.astype(np.int32),
+                    "alone": alone[of],
+                }
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))
+
+    return runs.mapInArrow(run, "core long, whole long, id long, origin long, first long, more int, place int, alone boolean")
 
 
 def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
@@ -158,20 +187,26 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     they hold every such window."""
     runs = _runs(texts, length)
     shared = runs.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
-    runs = stored(runs.join(shared, "core").withColumn("alone", F.lit(True)))
+    runs = stored(runs.join(shared, "core").select("*", F.lit(0).cast("long").alias("origin"), F.lit(True).alias("alone")))
     repeated = []
     for width in (*STEPS, None):
-        groups = runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "first", "more", "place")).alias("run"), F.bool_or("alone").alias("alone"))
-        groups = stored(groups)
+        run = F.struct("id", "origin", "first", "more", "place")
+        groups = stored(runs.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(run).alias("run"), F.bool_or("alone").alias("alone")))
         copies = groups.filter("n > 1 and alone").select("core", "whole")
         repeated.append(runs.filter("alone").join(copies, ["core", "whole"]).select("id", "first", "more"))
         if width is None:
             break
         groups = groups.select("core", "run", (F.col("alone") & (F.col("n") == 1)).alias("alone"))
         differing = groups.groupBy("core").agg(F.count(F.lit(1)).alias("texts"), F.bool_or("alone").alias("open")).filter("texts > 1 and open")
-        edges = groups.join(differing.select("core"), "core").groupBy("run.id")
-        edges = stored(edges.agg(F.collect_list(F.struct("run.first", "run.more", "run.place", "alone")).alias("runs")))
-        runs = stored(_parts(texts.join(broadcast_if_bounded(edges), "id").select("id", "text", "runs"), length, width))
+        end = (F.col("run.first") + F.col("run.more") + length).alias("end")
+        edges = groups.join(differing.select("core"), "core").groupBy("run.id", "run.origin")
+        edges = edges.agg(F.collect_list(F.struct("run.first", "run.more", "run.place", "alone", end)).alias("runs"))
+        if width == STEPS[0]:
+            covered = stored(_covered_text(texts.join(edges, "id").select("id", "text", "runs")))
+            edges = covered
+        else:
+            edges = covered.select("id", "origin", "text").join(edges, ["id", "origin"])
+        runs = stored(_parts(edges, length, width))
     return reduce(DataFrame.union, repeated)
 
 
@@ -216,5 +251,5 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id
     other columns are ignored, whatever their names. An empty table gives an
     empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    covered = stored(_covered(_repeated_runs(texts, length), length))
-    return _cut(texts.join(broadcast_if_bounded(covered), "id", "left").select("id", "text", "spans"))
+    covered = _covered(_repeated_runs(texts, length), length)
+    return _cut(texts.join(covered, "id", "left").select("id", "text", "spans"))
