@@ -1,7 +1,7 @@
 """Fuzzy line deduplication over a whole corpus.
 
 Lines count in lower case with single spaces. Equal lines are counted first; each
-different line then gets a 64-bit SimHash of its words. Two lines are near
+different line then gets a 64-bit SimHash of its different words. Two lines are near
 duplicates when their SimHashes differ in three bits at most and their edit
 similarity, 1 - distance / longer length, reaches a threshold. Of every connected
 group of lines the first occurrence stays: the one in the document with the
@@ -45,7 +45,9 @@ def normal_lines(text: str) -> list[list[str]]:
 
 def simhashes(lines: list[list[str]]) -> np.ndarray:
     """The SimHash of each line, which must hold a word: a bit is 1 when more than
-    half of its words' hashes have it."""
+    half of its different words' hashes have it. Counting a word once keeps one that
+    fills the line, such as the bar between table cells, from deciding every bit."""
+    lines = [list(set(words)) for words in lines]
     sizes = np.array([len(words) for words in lines])
     prints, start = [], 0
     while start < len(lines):
