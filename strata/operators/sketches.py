@@ -11,6 +11,8 @@ from strata.operators.joins import broadcast_if_bounded
 
 # Uniform draws in [0, 1) from a 64-bit hash: 2^-64 per unit of the hash.
 _TWO_64 = float(2**64)
+# Hash buckets that each stratum of a sample is split into.
+SAMPLE_BUCKETS = 4096
 
 
 def hash_uniform(seed: int, *cols: Column) -> Column:
@@ -33,30 +35,18 @@ def stratified_sample(
     key: Sequence[str],
     fraction: float,
     seed: int = 42,
-    max_group: int = 1_000_000,
 ) -> DataFrame:
     """About ``fraction`` of each stratum's rows, chosen at random but
     reproducibly: exactly ``round(fraction * n)`` rows of a stratum with ``n``.
 
-    Rows are ordered by a seeded hash of ``key``. A stratum of any size is
-    split into hash buckets of at most ``max_group`` rows, so no task sorts a
-    whole hot stratum; each bucket takes its share of the stratum's quota
+    Rows are ordered by a seeded hash of ``key``. Every stratum is split into
+    SAMPLE_BUCKETS hash buckets, so no task sorts a whole hot stratum and one rule
+    holds at every size; each bucket takes its share of the stratum's quota
     (largest remainders first, so the shares add up exactly) from the front
     of its hash order.
     """
     u = hash_uniform(seed, *[F.col(k) for k in key])
-    counts = df.groupBy(*strata).agg(F.count(F.lit(1)).alias("_n"))
-    buckets = broadcast_if_bounded(
-        counts.select(
-            *[F.col(s).alias(f"_s_{s}") for s in strata],
-            F.greatest(F.lit(1), F.ceil(F.col("_n") / max_group)).cast("long").alias("_b"),
-        )
-    )
-    rows = df.withColumn("_u", u)
-    tagged = rows.join(buckets, _null_safe([rows[s] for s in strata], [buckets[f"_s_{s}"] for s in strata]), "inner")
-    tagged = tagged.drop(*[f"_s_{s}" for s in strata]).withColumn(
-        "_bucket", F.floor(F.col("_u") * F.col("_b")).cast("long")
-    )
+    tagged = df.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * SAMPLE_BUCKETS).cast("long"))
     sizes = tagged.groupBy(*strata, "_bucket").agg(F.count(F.lit(1)).alias("_nb"))
     stratum = Window.partitionBy(*strata)
     quota = (
@@ -83,7 +73,7 @@ def stratified_sample(
     joined = tagged.join(quota, cond, "inner").drop(*[f"_q_{s}" for s in strata], "_q_bucket")
     w = Window.partitionBy(*strata, "_bucket").orderBy("_u", *key)
     picked = joined.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= F.col("_k"))
-    return picked.drop("_u", "_b", "_bucket", "_k", "_pos")
+    return picked.drop("_u", "_bucket", "_k", "_pos")
 
 
 def approx_distinct(col: str, rsd: float = 0.01) -> Column:

@@ -3,18 +3,19 @@
 Reports read stored silver, as a lakehouse's reports do, instead of rebuilding
 it from the raw tables every time. The first report over a landing folder in a
 session builds silver (and quarantine) in one pass under the shared folder;
-later reports read that table. The build is keyed by the raw tables' current
-input files, so a rewritten landing folder gets a fresh build.
+later reports read that table. The build is keyed by the path, length and
+modification time of every raw file, so a replaced file gets a fresh build.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans.lakehouse import RetailLakehouse
 from strata.plans.source import RetailSource
 from strata.session import run_folder
-from strata.sources.schemas import RAW_TABLES, SILVER_COLUMNS
+from strata.sources.schemas import SILVER_COLUMNS
 
 _BUILT: dict[tuple, RetailLakehouse] = {}
 
@@ -22,7 +23,11 @@ _INPUTS = ["order_lines", "order_line_batches", "customer_accounts", "product_ca
 
 
 def _fingerprint(source: RetailSource) -> tuple:
-    return tuple(tuple(sorted(source.table(name).inputFiles())) for name in _INPUTS if name in RAW_TABLES)
+    """Count and hash sum over path, length and modification time of the raw files."""
+    paths = [f"{source.folder}/{name}.{source.fmt}" for name in _INPUTS]
+    files = source.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())
 
 
 def built_lakehouse(spark: SparkSession, folder: str) -> RetailLakehouse:

@@ -114,6 +114,9 @@ def incremental_sequence(spark: SparkSession, folder: str) -> DataFrame:
     lh = lakehouse(spark, folder, "sequence")
     lh.build_silver()
     lh.load_files()
+    repeated = lh.silver().groupBy("row_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    if row := repeated.first():
+        raise RuntimeError(f"silver holds row_id {row['row_id']} {row['n']} times")
     return lh.silver().select(*SILVER_COLUMNS)
 
 
@@ -134,7 +137,8 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def _fingerprint(df: DataFrame) -> DataFrame:
     """Row count and two order-independent hash sums of whole rows: equal
     multisets give equal fingerprints."""
-    cols = [F.col(c) for c in df.columns]
+    # Hashes pass over NULLs, so which values are NULL is hashed too.
+    cols = [*(F.col(c) for c in df.columns), *(F.col(c).isNull() for c in df.columns)]
     h1 = F.xxhash64(*cols)
     h2 = F.xxhash64(F.lit("second fingerprint"), *cols)
     return df.agg(

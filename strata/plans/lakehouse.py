@@ -154,7 +154,7 @@ class RetailLakehouse:
         return counts
 
     def _log_rows(self, rows: Iterable[tuple]) -> DataFrame:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         return self.spark.createDataFrame([(*r, now) for r in rows], LOG_SCHEMA)
 
     # ------------------------------------------------------------ daily loads

@@ -423,7 +423,7 @@ def _customer_events(source: RetailSource) -> DataFrame:
         "customer_id", trim_spaces("customer_name").alias("customer_name"), title_case("segment").alias("segment"),
         F.col("changed_at").alias("at"),
     )
-    return accounts.unionByName(updates).filter(F.col("customer_id").isNotNull() & F.col("at").isNotNull())
+    return accounts.unionByName(updates).filter(F.col("customer_id").isNotNull())
 
 
 def customer_versions(source: RetailSource) -> DataFrame:
@@ -535,6 +535,7 @@ def ship_delay_model(spark: SparkSession, folder: str) -> DataFrame:
     season = F.when(F.month("order_date").isin(12, 1, 2), "winter").when(
         F.month("order_date").isin(3, 4, 5), "spring").when(F.month("order_date").isin(6, 7, 8), "summer").otherwise("autumn")
     data = fs.select(
+        "row_id",
         F.lower(trim_spaces("ship_mode")).alias("ship_mode"),
         F.lower(trim_spaces("order_priority")).alias("priority"),
         "region",
@@ -542,7 +543,7 @@ def ship_delay_model(spark: SparkSession, folder: str) -> DataFrame:
         F.datediff("ship_date", "order_date").cast("double").alias("delay"),
     )
     cats = ["ship_mode", "priority", "region", "season"]
-    model, _, rmse, base = delay_regression(data, cats, "delay")
+    model, _, rmse, base = delay_regression(data, cats, "delay", "row_id")
     combos = data.fillna({c: "(none)" for c in cats}).groupBy(*cats).agg(
         line_count().alias("lines"), F.avg("delay").alias("observed_avg_delay")
     )

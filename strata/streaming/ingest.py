@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators.quality import REASON, is_valid
+from strata.functions.money import round_money
 from strata.plans.lakehouse import RetailLakehouse
 from strata.sources.schemas import ORDER_LINE
 
 MONITOR = "rejection_monitor"
+REVENUE = "daily_revenue"
 
 
 def daily_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -59,6 +61,8 @@ def ingest_daily_files(
     def load(batch: DataFrame, epoch_id: int) -> None:
         if lakehouse.merge_daily(batch):
             record_rejections(lakehouse)
+            if lakehouse.maintain_gold:
+                lakehouse.store.replace(REVENUE, _revenue_so_far(lakehouse))
 
     stream = daily_file_stream(lakehouse.spark, landing, max_files_per_trigger)
     query = (
@@ -77,10 +81,12 @@ def rejection_monitor(lakehouse: RetailLakehouse) -> DataFrame:
 
 
 def daily_revenue(lakehouse: RetailLakehouse) -> DataFrame:
-    """Revenue and lines per order date over the rows the daily loads inserted,
-    kept current by folding each load's inserts (late lines update old dates)."""
-    from strata.functions.money import round_money
+    """Revenue and lines per order date over the rows the daily loads inserted, a
+    table that every trigger updates (late lines update old dates)."""
+    return lakehouse.store.read(REVENUE)
 
+
+def _revenue_so_far(lakehouse: RetailLakehouse) -> DataFrame:
     partials = lakehouse.store.read("gold_partials").filter(
         (F.col("gold") == "gold_sales_daily") & (F.col("origin") == "daily")
     )

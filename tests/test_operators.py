@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import tempfile
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from strata.functions.dates import parse_day_month_year, utc_date
 from strata.functions.money import money_sum
 from strata.functions.text import title_case
 from strata.operators.conform import dedup_latest
+from strata.operators.history import scd2_versions
 from strata.operators.merge import new_rows
 from strata.operators.quality import classify
 from strata.operators.ranking import equal_buckets, global_rank
 from strata.operators.sketches import stratified_sample
 from strata.plans import reports
+from strata.plans.catalog import silver_table
 from strata.plans.store import TableStore
 from strata.sources.raw import read_csv, write_csv
 from strata.sources.schemas import ORDER_LINE
@@ -98,8 +102,8 @@ def test_equal_buckets_match_ntile(spark, n):
 def test_stratified_sample_sizes_and_reproducibility(spark):
     rows = [(i, "hot" if i % 3 == 0 else ("cold" if i % 7 else None)) for i in range(30_000)]
     df = spark.createDataFrame(rows, "row_id long, region string")
-    a = stratified_sample(df, ["region"], ["row_id"], 0.01, seed=5, max_group=2_000)
-    b = stratified_sample(df.repartition(5), ["region"], ["row_id"], 0.01, seed=5, max_group=2_000)
+    a = stratified_sample(df, ["region"], ["row_id"], 0.01, seed=5)
+    b = stratified_sample(df.repartition(5), ["region"], ["row_id"], 0.01, seed=5)
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
     sizes = {r["region"]: r["count"] for r in a.groupBy("region").count().collect()}
     totals = {r["region"]: r["count"] for r in df.groupBy("region").count().collect()}
@@ -194,3 +198,19 @@ def test_fingerprint_is_order_free_and_sees_changes(spark):
     c = spark.createDataFrame([(1, "x", None), (2, "y", 3.5), (2, "y", 3.6)], "k long, v string, d double")
     assert tuple(_fingerprint(a).first()) == tuple(_fingerprint(b).first())
     assert tuple(_fingerprint(a).first()) != tuple(_fingerprint(c).first())
+
+
+def test_events_without_a_time_come_last(spark):
+    events = [("c", "Ann", None), ("c", "Bo", dt.datetime(2020, 1, 1)), ("d", "Cy", None)]
+    found = scd2_versions(spark.createDataFrame(events, "id string, name string, at timestamp"), "id", "at", ["name"])
+    assert sorted((r["id"], r["version"], r["name"]) for r in found.collect()) == [("c", 1, "Bo"), ("c", 2, "Ann"), ("d", 1, "Cy")]
+
+
+def test_a_replaced_landing_file_changes_stored_silver(spark, tiny_dir, tmp_path):
+    for name in ("order_lines", "order_line_batches", "customer_accounts", "product_catalog", "store_locations"):
+        shutil.copyfile(f"{tiny_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    before = silver_table(spark, str(tmp_path)).count()
+    lines = pq.read_table(f"{tiny_dir}/order_lines.parquet")
+    pq.write_table(lines.slice(0, lines.num_rows // 2), tmp_path / "order_lines.parquet")
+    spark.catalog.refreshByPath(str(tmp_path))
+    assert silver_table(spark, str(tmp_path)).count() < before
