@@ -15,6 +15,7 @@ from strata.plans import gold, silver
 from strata.plans.catalog import built_lakehouse, silver_table
 from strata.plans.lakehouse import QUARANTINE, SILVER, LoadInterrupted, RetailLakehouse
 from strata.plans.source import RetailSource
+from strata.plans.store import TableStore
 from strata.session import run_folder
 from strata.sources.schemas import FACT_COLUMNS, SILVER_COLUMNS
 
@@ -123,7 +124,8 @@ def incremental_sequence(spark: SparkSession, folder: str) -> DataFrame:
 def final_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine after the base build and every daily file."""
     lh = lakehouse(spark, folder, "final-quarantine")
-    lh.backfill()
+    lh.build_silver()
+    lh.load_files()
     return lh.quarantine()
 
 
@@ -149,15 +151,14 @@ def _fingerprint(df: DataFrame) -> DataFrame:
 
 
 def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every daily file one at a time, then replay them all (together,
-    through one merge that applies them in the same load order): neither
-    silver nor quarantine may change. Compares row counts and whole-row
+    """Load every daily file one at a time, then each of them again in
+    the same order: neither silver nor quarantine may change. Compares row counts and whole-row
     fingerprints before and after."""
     lh = lakehouse(spark, folder, "replay")
     lh.build_silver()
     lh.load_files()
     before = {name: _fingerprint(lh.store.read(name)).first() for name in (SILVER, QUARANTINE)}
-    lh.merge_daily(lh.source.daily_lines(), [f for f, _ in lh.daily_files()])
+    lh.load_files(replay=True)
     rows = []
     for name, label in ((SILVER, "silver"), (QUARANTINE, "quarantine")):
         after = _fingerprint(lh.store.read(name)).first()
@@ -189,10 +190,11 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _gold_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Replace one gold table from current silver and read it back."""
-    lh = built_lakehouse(spark, folder)
-    lh.store.replace(name, gold.GOLD_TABLES[name](lh.silver()))
-    return lh.store.read(name)
+    """Store one gold table built from current silver and read it back. Each run
+    has its own folder, so an earlier result stays readable."""
+    store = TableStore(spark, run_folder(spark, "gold"))
+    store.replace(name, gold.GOLD_TABLES[name](silver_table(spark, folder)))
+    return store.read(name)
 
 
 def gold_sales_daily(spark: SparkSession, folder: str) -> DataFrame:

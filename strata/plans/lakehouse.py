@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from strata.operators.conform import PreparedDimensions
 from strata.operators.merge import new_rows
 from strata.operators.quality import is_valid
 from strata.plans import gold
-from strata.plans.silver import COPIES, base_survivors, batch_survivors, enrich, first_accepted
+from strata.plans.silver import base_survivors, batch_survivors, enrich, first_accepted
 from strata.plans.source import RetailSource
 from strata.plans.store import TableStore
 from strata.sources.raw import load_time, source_file_of, with_audit_columns
@@ -35,6 +36,8 @@ QUARANTINE = "silver_rejected_orders"
 LOAD_LOG = "load_log"
 BASE_STEP = "base"
 LOADED_STEP = "loaded"
+INSERTS = "inserts"  # staged rows of the daily files being loaded
+REJECTS = "rejects"
 
 LOG_SCHEMA = T.StructType(
     [
@@ -141,7 +144,8 @@ class RetailLakehouse:
         self._silver_rows = counts["silver"]
         self.store.replace(LOAD_LOG, self._log_rows([(None, None, BASE_STEP, None, None, None, None, None, counts["silver"])]))
         if self.maintain_gold:
-            self.store.replace(gold.PARTIALS, gold.partials_of(self.silver(), "base").coalesce(1))
+            self.store.replace(gold.PARTIALS, gold.partials_of(self.silver(), "base").hint("rebalance"))
+            self._store_gold()
         return counts
 
     def _replace_counted(self, tables: dict[str, DataFrame]) -> dict[str, int]:
@@ -183,13 +187,7 @@ class RetailLakehouse:
             self._silver_rows = int(last[0]) if last else self.store.count(SILVER)
         return self._silver_rows
 
-    def merge_daily(
-        self,
-        daily: DataFrame,
-        files: Sequence[str] | None = None,
-        stop_before_quarantine: bool = False,
-        recount_inserted: bool = False,
-    ) -> list[dict]:
+    def merge_daily(self, daily: DataFrame, stop_before_quarantine: bool = False) -> list[dict]:
         """Load the daily lines of one or more files into silver and quarantine.
 
         Within each file one copy per ``row_id`` survives. Valid survivors whose
@@ -197,151 +195,138 @@ class RetailLakehouse:
         same new key, the earliest file's copy wins); a key already in silver
         keeps its row. Invalid survivors are appended to quarantine unless it
         already holds that (``row_id``, ``file_name``). One log row per file
-        records its metrics once both writes are done.
+        records its metrics once both writes are done. Returns the metrics.
+        """
+        files = self._match(daily)
+        self._commit(files, stop_before_quarantine)
+        return files
+
+    def _match(self, daily: DataFrame) -> list[dict]:
+        """Stage the rows some daily files will add, and measure each file.
 
-        Four jobs per call: stage the survivors (observing per-file counts),
-        append to silver (observing inserts), append to quarantine, log.
-        ``recount_inserted`` counts a file's silver rows after the insert
-        instead of observing it, for a file whose earlier attempt may already
-        have inserted some rows.
+        Silver's and quarantine's keys are read once for all the files: as the
+        first valid copy of a key wins, what each file inserts is known before
+        any of them is written. Returns one dict per file, in load order.
         """
-        if files is None:
-            files = [
-                r["file_name"]
-                for r in daily.groupBy("file_name")
-                .agg(F.min("file_time").alias("t"))
-                .orderBy(F.col("t").asc_nulls_last(), F.col("file_name").asc_nulls_last())
-                .collect()
-            ]
-        files = list(files)
+        files = [
+            r.asDict()
+            for r in daily.groupBy("file_name")
+            .agg(F.min("file_time").alias("file_time"), F.count(F.lit(1)).alias("rows_in"))
+            .orderBy(F.col("file_time").asc_nulls_last(), F.col("file_name").asc_nulls_last())
+            .collect()
+        ]
         if not files:
             return []
-        survivors, metrics = self._stage_survivors(daily, files)
-        return self._apply(survivors, files, metrics, stop_before_quarantine, recount_inserted)
-
-    def _stage_survivors(self, daily: DataFrame, files: Sequence[str], label: str = "daily"):
-        """Stage the classified survivors of ``daily`` (one write), observing
-        each file's raw rows, survivors and valid survivors as it is written."""
-        seen = Observation()
-        per_file = []
-        for i, f in enumerate(files):
-            here = F.col("file_name") == F.lit(f)
-            per_file += [
-                F.min(F.when(here, F.col("file_time"))).alias(f"t{i}"),
-                F.sum(F.when(here, F.col(COPIES))).alias(f"r{i}"),
-                F.count_if(here).alias(f"s{i}"),
-                F.count_if(here & is_valid()).alias(f"v{i}"),
-            ]
-        staged = batch_survivors(self.source, daily, self.dimensions()).observe(seen, *per_file)
-        survivors = self._stage(staged, label)
-        m = seen.get
-        metrics = {}
-        for i, f in enumerate(files):
-            n = int(m[f"s{i}"] or 0)
-            metrics[f] = {
-                "file_name": f,
-                "file_time": m[f"t{i}"],
-                "rows_in": int(m[f"r{i}"] or 0),
-                "survivors": n,
-                "valid": int(m[f"v{i}"] or 0),
-                "invalid": n - int(m[f"v{i}"] or 0),
-            }
-        return survivors, metrics
-
-    def _apply(
-        self,
-        survivors: DataFrame,
-        files: Sequence[str],
-        metrics: dict[str, dict],
-        stop_before_quarantine: bool = False,
-        recount_inserted: bool = False,
-    ) -> list[dict]:
-        """Merge staged survivors of ``files`` into silver, append their
-        rejects to quarantine and log each file (three writes)."""
-        files = list(files)
-        metrics = {f: dict(metrics[f]) for f in files}
-        n_valid = sum(x["valid"] for x in metrics.values())
+        survivors = self._stage(batch_survivors(self.source, daily, self.dimensions()), "daily")
+        split = {
+            r["file_name"]: r
+            for r in survivors.groupBy("file_name")
+            .agg(F.count_if(is_valid()).alias("valid"), F.count_if(~is_valid()).alias("invalid"))
+            .collect()
+        }
         inserts = new_rows(
-            self.silver().select("row_id"), first_accepted(survivors), ["row_id"], source_rows=n_valid
+            self.silver().select("row_id"),
+            first_accepted(survivors),
+            ["row_id"],
+            source_rows=sum(r["valid"] for r in split.values()),
         ).select(*SILVER_COLUMNS)
-        added = Observation()
-        inserts = inserts.observe(
-            added, *[F.count_if(F.col("file_name") == F.lit(f)).alias(f"n{i}") for i, f in enumerate(files)]
-        )
-        self.store.append(SILVER, inserts)
-        if self.maintain_gold:
-            self.fold_into_gold(files)
-        if recount_inserted:
-            counts = {
-                r["file_name"]: r["n"]
-                for r in self.silver()
-                .filter(F.col("file_name").isin(files))
-                .groupBy("file_name")
-                .agg(F.count(F.lit(1)).alias("n"))
-                .collect()
-            }
-            self._silver_rows = None
-        else:
-            got = added.get
-            counts = {f: int(got.get(f"n{i}") or 0) for i, f in enumerate(files)}
-        total = self._silver_total() if not recount_inserted else None
-        if stop_before_quarantine:
-            raise LoadInterrupted(f"stopped before the quarantine append of {files}")
-
-        rejected = survivors.filter(~is_valid()).select(*QUARANTINE_COLUMNS)
-        n_invalid = sum(x["invalid"] for x in metrics.values())
+        rejects = survivors.filter(~is_valid()).select(*QUARANTINE_COLUMNS)
         if self.store.exists(QUARANTINE):
-            rejected = new_rows(
+            rejects = new_rows(
                 self.quarantine().select("row_id", "file_name"),
-                rejected,
+                rejects,
                 ["row_id", "file_name"],
-                source_rows=n_invalid,
+                source_rows=sum(r["invalid"] for r in split.values()),
             )
-        self.store.append(QUARANTINE, rejected)
-
-        if total is None:
-            total = self._silver_total_before(files)
-        log = []
+        # Sorted by file, so that reading one file's rows skips the others.
+        inserts = self._stage(inserts.orderBy("file_name", "row_id"), INSERTS)
+        rejects = self._stage(rejects.orderBy("file_name", "row_id"), REJECTS)
+
+        # A file without a log row may have been stopped after its insert: the
+        # rows silver already holds of it count as inserted by this load.
+        logged = self.loaded_files()
+        fresh = [f["file_name"] for f in files if f["file_name"] not in logged]
+        parts = [
+            inserts.select("file_name", F.lit("new").alias("what")),
+            rejects.select("file_name", F.lit("rejected").alias("what")),
+            self.silver().filter(F.col("file_name").isin(fresh)).select("file_name", F.lit("present").alias("what")),
+        ]
+        added = {
+            (r["file_name"], r["what"]): r["count"]
+            for r in reduce(DataFrame.unionByName, parts).groupBy("file_name", "what").count().collect()
+        }
         for f in files:
-            x = metrics[f]
-            x["inserted"] = int(counts.get(f, 0))
-            total += x["inserted"]
-            x["silver_total"] = total
-            log.append((f, x["file_time"], LOADED_STEP, x["rows_in"], x["survivors"],
-                        x["valid"], x["invalid"], x["inserted"], total))
-        self._silver_rows = total
+            name = f["file_name"]
+            f["valid"], f["invalid"] = int(split[name]["valid"]), int(split[name]["invalid"])
+            f["survivors"] = f["valid"] + f["invalid"]
+            for what in ("new", "rejected", "present"):
+                f[what] = int(added.get((name, what), 0))
+            f["inserted"] = f["new"] + f["present"]
+        return files
+
+    def _commit(self, files: Sequence[dict], stop_before_quarantine: bool = False) -> None:
+        """Append the staged rows of ``files`` to silver, gold and quarantine,
+        then log them. A file that adds nothing to a table writes nothing there."""
+        if not files:
+            return
+        here = F.col("file_name").isin([f["file_name"] for f in files])
+        if any(f["new"] for f in files):
+            self.store.append(SILVER, self.store.read(f"_staging/{INSERTS}").filter(here))
+        if self.maintain_gold:
+            self._fold_into_gold(files)
+        if stop_before_quarantine:
+            raise LoadInterrupted(f"stopped before the quarantine append of {[f['file_name'] for f in files]}")
+        if any(f["rejected"] for f in files):
+            self.store.append(QUARANTINE, self.store.read(f"_staging/{REJECTS}").filter(here))
+        total = self._silver_total()
+        for f in files:
+            total += f["inserted"]
+            f["silver_total"] = total
+        columns = ["rows_in", "survivors", "valid", "invalid", "inserted", "silver_total"]
+        log = [(f["file_name"], f["file_time"], LOADED_STEP, *[f[c] for c in columns]) for f in files]
         self.store.append(LOAD_LOG, self._log_rows(log).coalesce(1))
-        return [metrics[f] for f in files]
-
-    def fold_into_gold(self, files: Sequence[str]) -> None:
-        """Append the partial aggregates of the silver rows ``files`` inserted,
-        unless those files were folded already."""
-        inserted = self.silver().filter(F.col("file_name").isin(list(files)))
-        fresh = gold.partials_of(inserted, "daily")
-        if self.store.exists(gold.PARTIALS):
-            done = self.store.read(gold.PARTIALS).select("file_name").distinct()
-            fresh = fresh.join(done, "file_name", "left_anti")
-        self.store.append(gold.PARTIALS, fresh.select(*gold.PARTIAL_COLUMNS).coalesce(1))
+        self._silver_rows = total
+
+    def _fold_into_gold(self, files: Sequence[dict]) -> None:
+        """Add the silver rows ``files`` inserted to the partial aggregates and
+        store the four gold tables anew. A file stopped midway is read back from
+        silver, unless its rows were folded before the stop."""
+        whole = [f["file_name"] for f in files if f["new"] and not f["present"]]
+        resumed = [f["file_name"] for f in files if f["present"]]
+        if resumed:
+            done = self.store.read(gold.PARTIALS).filter(F.col("file_name").isin(resumed))
+            folded = {r[0] for r in done.select("file_name").distinct().collect()}
+            resumed = [f for f in resumed if f not in folded]
+        parts = []
+        if whole:
+            parts.append(self.store.read(f"_staging/{INSERTS}").filter(F.col("file_name").isin(whole)))
+        if resumed:
+            parts.append(self.silver().filter(F.col("file_name").isin(resumed)).select(*SILVER_COLUMNS))
+        if parts:
+            rows = reduce(DataFrame.unionByName, parts)
+            partials = gold.partials_of(rows, "daily").select(*gold.PARTIAL_COLUMNS)
+            self.store.append(gold.PARTIALS, partials.hint("rebalance"))
+        if parts or any(f["present"] for f in files):
+            self._store_gold()
+
+    def _store_gold(self) -> None:
+        """Store the four gold tables as the partial aggregates now give them."""
+        tables = gold.gold_from_partials(self.store.read(gold.PARTIALS))
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            list(pool.map(lambda item: self.store.replace(*item), tables.items()))
 
     def maintained_gold(self) -> dict[str, DataFrame]:
-        """The four gold tables as currently maintained by folding."""
-        return gold.gold_from_partials(self.store.read(gold.PARTIALS))
+        """The four stored gold tables, which every load keeps current."""
+        return {name: self.store.read(name) for name in gold.GOLD_TABLES}
 
     def last_survivors(self) -> DataFrame:
         """The classified survivors of the most recent daily load."""
         return self.store.read("_staging/daily")
 
-    def _silver_total_before(self, files: Sequence[str]) -> int:
-        """Silver's size before ``files`` were inserted: its current count minus
-        their rows (used when resuming a file that was partly loaded)."""
-        now = self.store.count(SILVER)
-        theirs = self.silver().filter(F.col("file_name").isin(list(files))).count()
-        return now - theirs
-
     def load_file(self, file_name: str, **kwargs) -> dict:
         """Load one daily file (see ``merge_daily``)."""
         daily = self.source.table("order_line_batches").filter(F.col("file_name") == F.lit(file_name))
-        return self.merge_daily(daily, [file_name], **kwargs)[0]
+        return self.merge_daily(daily, **kwargs)[0]
 
     def loaded_files(self) -> set[str]:
         """Files whose load completed (both writes done and logged)."""
@@ -356,33 +341,20 @@ class RetailLakehouse:
     ) -> None:
         """Load daily files one at a time, in load order, resuming from the log.
 
-        Files logged as loaded are skipped. The first file without a log row
-        may have been stopped between its two writes: re-loading it inserts
-        nothing twice (the merge is keyed) and its insert count is recounted
-        from silver. ``replay`` loads every file again regardless of the log;
-        the merge keys make that a no-op. ``stop_before_quarantine_of``
+        Files logged as loaded are skipped. All pending files are matched
+        against silver together (see ``_match``), then each is written and
+        logged on its own. ``replay`` loads every file again regardless of the
+        log; the merge keys make that a no-op. ``stop_before_quarantine_of``
         interrupts the run after that file's silver insert, as a crash there
         would.
         """
-        order = [f for f, _ in self.daily_files()]
-        wanted = order if files is None else [f for f in order if f in set(files)]
-        done = set() if replay else self.loaded_files()
-        pending = [f for f in wanted if f not in done]
-        if not pending:
-            return
-        # Each file's survivors depend only on that file, not on what silver
-        # holds, so all pending files are deduplicated, validated and enriched
-        # in one staged job; the merges below still run one file at a time.
-        daily = self.source.table("order_line_batches").filter(F.col("file_name").isin(pending))
-        staged, metrics = self._stage_survivors(daily, pending, "pending")
-        for i, f in enumerate(pending):
-            self._apply(
-                staged.filter(F.col("file_name") == F.lit(f)),
-                [f],
-                metrics,
-                stop_before_quarantine=(f == stop_before_quarantine_of),
-                recount_inserted=(i == 0 and not replay),
-            )
+        daily = self.source.table("order_line_batches")
+        if files is not None:
+            daily = daily.filter(F.col("file_name").isin(list(files)))
+        if not replay:
+            daily = daily.filter(~F.col("file_name").isin(list(self.loaded_files())))
+        for f in self._match(daily):
+            self._commit([f], stop_before_quarantine=(f["file_name"] == stop_before_quarantine_of))
 
     def backfill(self) -> dict[str, int]:
         """Bring silver and quarantine to their state after the base build and
@@ -397,20 +369,20 @@ class RetailLakehouse:
         from strata.plans import silver as plans_silver
 
         batch = plans_silver.BATCH
-        staged = self._stage(
-            enrich(plans_silver.all_survivors(self.source), self.source, [*QUARANTINE_COLUMNS, batch]),
-            "backfill",
+        staged = self._stage(plans_silver.all_survivors(self.source), "backfill")
+        from_base = Observation()
+        accepted = plans_silver.first_accepted(staged).observe(
+            from_base, F.count_if(F.col(batch).isNull()).alias("rows")
         )
+        # The dimensions are joined last: only the fact's own columns are shuffled.
         counts = self._replace_counted(
             {
-                SILVER: plans_silver.first_accepted(staged).select(*SILVER_COLUMNS),
-                QUARANTINE: staged.filter(~is_valid()).select(*QUARANTINE_COLUMNS),
+                SILVER: enrich(accepted, self.source, SILVER_COLUMNS, self.dimensions()),
+                QUARANTINE: enrich(staged.filter(~is_valid()), self.source, QUARANTINE_COLUMNS, self.dimensions()),
             }
         )
+        base_rows = int(from_base.get["rows"])
         silver_now = self.silver()
-        base_rows = silver_now.join(
-            staged.filter(F.col(batch).isNull()).select("row_id", "file_name"), ["row_id", "file_name"], "left_semi"
-        ).count()
         per_file = staged.filter(F.col(batch).isNotNull()).groupBy("file_name").agg(
             F.min("file_time").alias("file_time"),
             F.count(F.lit(1)).alias("survivors"),

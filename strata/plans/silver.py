@@ -38,20 +38,11 @@ from strata.sources.schemas import FACT_COLUMNS, QUARANTINE_COLUMNS, SILVER_COLU
 BATCH = "_batch"  # NULL for the base extract, else the daily file's name
 
 
-COPIES = "_copies"  # raw rows behind a survivor, when counted
-
-
-def classified_survivors(lines: DataFrame, per_file: bool, count_copies: bool = False) -> DataFrame:
+def classified_survivors(lines: DataFrame, per_file: bool) -> DataFrame:
     """Standardised lines, one survivor per ``row_id`` (per file when
-    ``per_file``), each with its ``rejection_reason`` (NULL when valid).
-
-    ``count_copies`` adds how many raw rows each survivor stands for; it needs
-    every copy in one task, so it is meant for bounded daily files only.
-    """
+    ``per_file``), each with its ``rejection_reason`` (NULL when valid)."""
     std = standardise_fact(lines.select(*FACT_COLUMNS))
     std = std.withColumn(BATCH, F.col("file_name") if per_file else F.lit(None).cast("string"))
-    if count_copies:
-        std = std.withColumn(COPIES, F.count(F.lit(1)).over(Window.partitionBy(BATCH, "row_id")))
     survivors = dedup_latest(std, [BATCH, "row_id"], FACT_COLUMNS)
     return classify(survivors)
 
@@ -121,11 +112,10 @@ def batch_survivors(
     dims: StarDimensions | PreparedDimensions | None = None,
 ) -> DataFrame:
     """Classified, enriched survivors of some daily lines (one per file and key),
-    keeping ``_batch`` (so several files can be merged in load order) and
-    ``_copies`` (raw rows per survivor)."""
-    survivors = classified_survivors(daily, per_file=True, count_copies=True)
+    keeping ``_batch`` (so several files can be merged in load order)."""
+    survivors = classified_survivors(daily, per_file=True)
     return enrich_lines(survivors, dims or source.dimensions()).select(
-        *SILVER_COLUMNS, REASON, BATCH, COPIES
+        *SILVER_COLUMNS, REASON, BATCH
     )
 
 

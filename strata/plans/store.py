@@ -47,11 +47,13 @@ class TableStore:
         return self._schemas[name]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """Read a table. With ``schema``, columns absent from older files read as NULL."""
-        reader = self.spark.read
+        """Read a table. Columns absent from older files read as NULL. Without
+        ``schema`` the one this store wrote last is used; only a table written
+        elsewhere has its file footers read to learn it."""
+        schema = schema or self._schemas.get(name)
         if schema is not None:
-            return reader.schema(schema).parquet(self.path(name))
-        return reader.option("mergeSchema", "true").parquet(self.path(name))
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's rows and schema with ``df``'s."""
