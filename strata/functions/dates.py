@@ -26,6 +26,26 @@ def parse_day_month_year(text: Column | str) -> Column:
     )
 
 
+def to_day_month_year(text: Column | str) -> Column:
+    """Date text in a looser form rewritten as ``dd-MM-yyyy``, else NULL.
+
+    Day, month, year or year, month, day, with one- or two-digit days and months
+    and the same separator (``-``, ``.`` or ``/``) twice. Whether the text names
+    a real day is left to ``parse_day_month_year``.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    day_first = r"\A([0-9]{1,2})([-./])([0-9]{1,2})\2([0-9]{4})\z"
+    year_first = r"\A([0-9]{4})([-./])([0-9]{1,2})\2([0-9]{1,2})\z"
+
+    def parts(pattern: str, day: int, month: int, year: int) -> Column:
+        two = [F.lpad(F.regexp_extract(c, pattern, i), 2, "0") for i in (day, month)]
+        return F.concat_ws("-", *two, F.regexp_extract(c, pattern, year))
+
+    return F.when(c.rlike(day_first), parts(day_first, 1, 3, 4)).when(
+        c.rlike(year_first), parts(year_first, 4, 3, 1)
+    )
+
+
 def utc_date(ts: Column | str) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -47,17 +47,19 @@ def classified_survivors(lines: DataFrame, per_file: bool) -> DataFrame:
     return classify(survivors)
 
 
-def all_survivors(source: RetailSource, daily: DataFrame | None = None) -> DataFrame:
-    """Survivors of the base extract and of every daily file, classified."""
-    daily = source.daily_lines() if daily is None else daily
-    std_base = standardise_fact(source.base_lines().select(*FACT_COLUMNS)).withColumn(
-        BATCH, F.lit(None).cast("string")
-    )
+def survivors_of(base: DataFrame, daily: DataFrame) -> DataFrame:
+    """Survivors of some base lines and of every daily file, classified."""
+    std_base = standardise_fact(base.select(*FACT_COLUMNS)).withColumn(BATCH, F.lit(None).cast("string"))
     std_daily = standardise_fact(daily.select(*FACT_COLUMNS)).withColumn(BATCH, F.col("file_name"))
     survivors = dedup_latest(std_base.unionByName(std_daily), [BATCH, "row_id"], FACT_COLUMNS)
     return classify(survivors)
 
 
+def all_survivors(source: RetailSource) -> DataFrame:
+    """Survivors of the base extract and of every daily file, classified."""
+    return survivors_of(source.base_lines(), source.daily_lines())
+
+
 def load_order() -> list[Column]:
     """Sources in load order: the base extract, then files by landing time and name."""
     return [

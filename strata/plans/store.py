@@ -32,6 +32,10 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def written(self) -> list[str]:
+        """The tables this store has written or read, staging tables included."""
+        return sorted(self._schemas)
+
     def exists(self, name: str) -> bool:
         return self.schema(name) is not None
 
