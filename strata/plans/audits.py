@@ -252,9 +252,3 @@ def silver_with_region_market_broadcast(spark: SparkSession, folder: str) -> Dat
     """The same rows with the lookup broadcast by hint: no shuffle of silver."""
     source = RetailSource(spark, folder)
     return region_join(silver_table(spark, folder), source.table("region_markets"), broadcast=True)
-
-
-def silver_with_region_market_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """The same rows through a sort-merge join, both sides shuffled on region."""
-    source = RetailSource(spark, folder)
-    return region_join(silver_table(spark, folder), source.table("region_markets"), broadcast=False)
