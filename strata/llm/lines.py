@@ -1,23 +1,24 @@
 """Fuzzy line deduplication over a whole corpus.
 
-Lines count in lower case with single spaces. Equal lines are counted first; each
-different line then gets a 64-bit SimHash of its different words. Two lines are near
-duplicates when their SimHashes differ in three bits at most and their edit
-similarity, 1 - distance / longer length, reaches a threshold. Of every connected
-group of lines the first occurrence stays: the one in the document with the
-smallest id, highest up in it.
-
-Three differing bits leave at least two of five blocks of a SimHash untouched, so
-near duplicates meet under one of ten signatures, each two blocks long. A
-signature shared by very many lines is split into chunks, and pairs of chunks are
-compared in different tasks. Only lines that have a partner fetch their text for
-the edit check, and a group yields the links of a spanning forest, not all pairs.
+Lines count in lower case with single spaces. Equal lines are counted first. Two
+different lines are near duplicates when their edit similarity,
+1 - distance / longer length, reaches a threshold. Of every connected group of
+lines the first occurrence stays: the one in the document with the smallest id,
+highest up in it.
+
+Edits leave stretches of a line as they were. So every different line is signed
+with those of its character windows whose hashes are smallest, and near duplicates
+meet under a window they share; short lines have shorter windows. Long lines that
+meet by chance are told apart by a 64-bit SimHash of their windows, with a limit
+wide enough for lines at the threshold. A signature shared by very many lines is
+split into chunks, and pairs of chunks are compared in different tasks. Only lines
+that have a partner fetch their text for the edit check, and a group yields the
+links of a spanning forest, not all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +30,16 @@ from strata.llm.components import connected_components
 from strata.operators.joins import broadcast_if_bounded
 from strata.session import stored
 
-MAX_BITS = 3
 LEAST_SIMILARITY = 0.8
-#: (first bit, bits) of each block.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-TABLES = tuple(combinations(range(len(BLOCKS)), len(BLOCKS) - MAX_BITS))
+#: (characters of a window, least and greatest length of the lines it signs). Lengths
+#: overlap, so lines of LEAST_SIMILARITY always have a kind of window in common.
+WINDOWS = ((3, 1, 15), (6, 12, 49), (12, 40, 1 << 40))
+SIGNATURES = 16
+#: Lines signed with the longest windows are compared up to so many differing bits.
+MAX_BITS = 28
 CHUNK_ROWS = 4096
-WORDS_AT_ONCE = 1 << 18
+#: Each byte as eight counters of one byte.
+COUNTERS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def normal_lines(text: str) -> list[list[str]]:
@@ -43,22 +47,74 @@ def normal_lines(text: str) -> list[list[str]]:
     return [line.split() for line in text.lower().split("\n")]
 
 
-def simhashes(lines: list[list[str]]) -> np.ndarray:
-    """The SimHash of each line, which must hold a word: a bit is 1 when more than
-    half of its different words' hashes have it. Counting a word once keeps one that
-    fills the line, such as the bar between table cells, from deciding every bit."""
-    lines = [list(set(words)) for words in lines]
-    sizes = np.array([len(words) for words in lines])
-    prints, start = [], 0
-    while start < len(lines):
-        end = start + max(1, int(np.searchsorted(np.cumsum(sizes[start:]), WORDS_AT_ONCE, side="right")))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for words in lines[start:end] for w in words), np.uint64)
-        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        starts = np.r_[0, np.cumsum(sizes[start:end])[:-1]]
-        counts = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-        prints.append(np.packbits(counts * 2 > sizes[start:end, None], axis=1, bitorder="little").view(np.uint64).ravel())
-        start = end
-    return np.concatenate(prints)
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A well-mixed hash of each 64-bit value."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def _rolled(codes: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of every ``size`` codes in a row; long ones join two halves."""
+    half = size // 2
+    if size % 2 == 0:
+        parts = _rolled(codes, half)
+        return parts[:-half] * np.uint64(pow(0x9E3779B97F4A7C15, half, 1 << 64)) + parts[half:]
+    return codes if size == 1 else _rolled(codes, size - 1)[:-1] * np.uint64(0x9E3779B97F4A7C15) + codes[size - 1 :]
+
+
+def _windows(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``size`` characters, and how many each text has. A
+    shorter text is one window."""
+    lengths = np.array([max(size, len(t)) for t in texts])
+    codes = np.frombuffer("".join(t.ljust(size, "\n") for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    hashes = _rolled(codes, size)
+    ends = np.cumsum(lengths)
+    inside = np.ones(len(codes), bool)
+    for k in range(1, size):
+        inside[ends - k] = False
+    return _mixed(hashes[inside[: len(hashes)]]), lengths - size + 1
+
+
+def _smallest(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The SIGNATURES smallest different hashes of each text."""
+    ends = np.cumsum(counts)
+    found = []
+    for start, end in zip((ends - counts).tolist(), ends.tolist(), strict=True):
+        own = hashes[start:end]
+        if len(own) > 8 * SIGNATURES:
+            few = own[own < np.uint64(4 * SIGNATURES * (1 << 64) // len(own))]
+            few = np.unique(few)
+            own = few if len(few) >= SIGNATURES else own
+        found.append(np.unique(own)[:SIGNATURES])
+    return found
+
+
+def _simhashes(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The SimHash of each text: a bit is 1 when more than half of its windows' hashes have it."""
+    starts = np.cumsum(counts) - counts
+    # A counter of one byte holds 255 windows.
+    parts = np.union1d(starts, np.arange(0, len(hashes), 255))
+    sums = np.stack([np.add.reduceat(COUNTERS[column], parts) for column in hashes.view(np.uint8).reshape(-1, 8).T], axis=1)
+    ones = np.add.reduceat(sums.view(np.uint8), np.searchsorted(parts, starts), axis=0, dtype=np.int64)
+    return np.packbits(ones * 2 > counts[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+def signed(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The signatures of each normalised line, and its SimHash if it is long, else 0.
+    The lowest two bits of a signature name its kind of window."""
+    signatures: list[list[np.ndarray]] = [[] for _ in texts]
+    prints = np.zeros(len(texts), np.uint64)
+    for kind, (size, least, greatest) in enumerate(WINDOWS):
+        which = [i for i, t in enumerate(texts) if least <= len(t) <= greatest]
+        if not which:
+            continue
+        chosen = [texts[i] for i in which]
+        for i, own in zip(which, _smallest(*_windows(chosen, size)), strict=True):
+            signatures[i].append(own & ~np.uint64(3) | np.uint64(kind))
+        if kind == len(WINDOWS) - 1:
+            prints[which] = _simhashes(*_windows(chosen, WINDOWS[1][0]))
+    return [np.concatenate(s) for s in signatures], prints
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -93,8 +149,15 @@ def similar(a: str, b: str, least: float) -> bool:
     return longer - min(len(a), len(b)) <= (1 - least) * longer and edit_distance(a, b) <= (1 - least) * longer + 1e-9
 
 
+def _pair_counts(texts: list[str]) -> np.ndarray:
+    """How often each text has character pairs of each of 128 kinds."""
+    hashes, counts = _windows(texts, 2)
+    cells = np.repeat(np.arange(len(texts)) * 128, counts) + (hashes & np.uint64(127)).astype(np.int64)
+    return np.minimum(np.bincount(cells, minlength=len(texts) * 128), 1 << 14).astype(np.int16).reshape(-1, 128)
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """(id, line, hash, fingerprint) of every line that holds a word."""
+    """(id, line, hash, length, fingerprint, signatures) of every line that holds a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,26 +168,24 @@ def _lines(docs: DataFrame) -> DataFrame:
                         if words:
                             ids.append(i)
                             places.append(place)
-                            lines.append(words)
+                            lines.append(" ".join(words))
                 if lines:
-                    hashes = np.fromiter((xxhash.xxh64_intdigest(" ".join(words)) for words in lines), np.uint64, len(lines))
+                    hashes = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines))
+                    signatures, prints = signed(lines)
+                    ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(hashes.view(np.int64)), pa.array(simhashes(lines).view(np.int64))],
-                        names=["id", "line", "hash", "fingerprint"],
+                        [
+                            pa.array(ids, pa.int64()),
+                            pa.array(places, pa.int32()),
+                            pa.array(hashes.view(np.int64)),
+                            pa.array([len(t) for t in lines], pa.int32()),
+                            pa.array(prints.view(np.int64)),
+                            pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(signatures).view(np.int64))),
+                        ],
+                        names=["id", "line", "hash", "length", "fingerprint", "signatures"],
                     )
 
-    return docs.mapInArrow(run, "id long, line int, hash long, fingerprint long")
-
-
-def _block(value: Column, block: int) -> Column:
-    first, bits = BLOCKS[block]
-    return F.shiftrightunsigned(value, first).bitwiseAND((1 << bits) - 1)
-
-
-def _signatures(value: Column) -> Column:
-    return F.array(
-        *(F.shiftleft(F.lit(t).cast("long"), 26) + F.shiftleft(_block(value, a), 13) + _block(value, b) for t, (a, b) in enumerate(TABLES))
-    )
+    return docs.mapInArrow(run, "id long, line int, hash long, length int, fingerprint long, signatures array<long>")
 
 
 def _in_chunks(rows: DataFrame) -> DataFrame:
@@ -165,44 +226,44 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _near_pairs(rows: pa.RecordBatch, skip: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Places (i, j) of rows of one group whose SimHashes are near, unless ``skip``
-    says so. Only the first signature that two lines share compares them."""
-    signature = rows.column("signature").to_numpy()
+def _near_pairs(
+    rows: pa.RecordBatch, least: float, skip: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places (i, j) of rows of one group whose lengths and SimHashes allow that the
+    lines are near duplicates, unless ``skip`` says so."""
+    keys = [rows.column(k).to_numpy() for k in ("signature", "low", "high")]
     prints = rows.column("fingerprint").to_numpy().view(np.uint64)
+    length = rows.column("length").to_numpy()
     side = rows.column("side").to_numpy()
-    new = np.r_[True, (signature[1:] != signature[:-1]) | np.any([rows.column(k).to_numpy()[1:] != rows.column(k).to_numpy()[:-1] for k in ("low", "high")], axis=0)]
+    long = keys[0] & 3 == len(WINDOWS) - 1
+    new = np.r_[True, np.any([k[1:] != k[:-1] for k in keys], axis=0)]
     ends = np.r_[np.flatnonzero(new)[1:], len(new)][np.cumsum(new) - 1]
     i, step = np.arange(len(new)), 1
     while len(i := i[i + step < ends[i]]):
         j = i + step
-        differ = prints[i] ^ prints[j]
-        near = (np.bitwise_count(differ) <= MAX_BITS) & ((side[i] == 0) | (side[i] != side[j]))
-        a, b, differ = i[near], j[near], differ[near]
+        near = np.minimum(length[i], length[j]) >= least * np.maximum(length[i], length[j]) - 1e-9
+        near &= (side[i] == 0) | (side[i] != side[j])
+        near &= ~long[i] | (np.bitwise_count(prints[i] ^ prints[j]) <= MAX_BITS)
+        a, b = i[near], j[near]
+        if skip is not None and len(a):
+            new_pairs = ~skip(a, b)
+            a, b = a[new_pairs], b[new_pairs]
         if len(a):
-            same = [(differ >> np.uint64(first)) & np.uint64((1 << bits) - 1) == 0 for first, bits in BLOCKS]
-            shared = np.argmax([same[x] & same[y] for x, y in TABLES], axis=0)
-            first = shared == signature[a] >> 26
-            a, b = a[first], b[first]
-            if skip is not None and len(a):
-                new_pairs = ~skip(a, b)
-                a, b = a[new_pairs], b[new_pairs]
-            if len(a):
-                yield a, b
+            yield a, b
         step += 1
 
 
-def _with_partner(rows: DataFrame) -> DataFrame:
-    """(signature, hash, fingerprint) of lines that have a near SimHash there."""
+def _with_partner(rows: DataFrame, least: float) -> DataFrame:
+    """(signature, hash, length, fingerprint) of lines that may have a near duplicate there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
             hit = np.zeros(rows.num_rows, bool)
-            for i, j in _near_pairs(rows):
+            for i, j in _near_pairs(rows, least):
                 hit[i] = hit[j] = True
-            yield rows.select(["signature", "hash", "fingerprint"]).filter(pa.array(hit))
+            yield rows.select(["signature", "hash", "length", "fingerprint"]).filter(pa.array(hit))
 
-    return _in_chunks(rows).mapInArrow(run, "signature long, hash long, fingerprint long").distinct()
+    return _in_chunks(rows).mapInArrow(run, "signature long, hash long, length int, fingerprint long").distinct()
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -227,12 +288,22 @@ def _links(rows: DataFrame, least: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _groups(batches):
-            texts = rows.column("text")
+            texts = rows.column("text").to_pylist()
             label = np.arange(rows.num_rows)
+            pairs, length = _pair_counts(texts), rows.column("length").to_numpy()
+
+            def settled(a: np.ndarray, b: np.ndarray, label=label, pairs=pairs, length=length) -> np.ndarray:
+                """Linked already, or too different: an edit changes two character pairs of either line at most."""
+                out = label[a] == label[b]
+                rest = np.flatnonzero(~out)
+                differ = np.abs(pairs[a[rest]] - pairs[b[rest]]).sum(axis=1, dtype=np.int32)
+                out[rest] = differ > 4 * (1 - least) * np.maximum(length[a[rest]], length[b[rest]]) + 1e-6
+                return out
+
             ends: tuple[list[int], list[int]] = ([], [])
-            for a, b in _near_pairs(rows, lambda a, b: label[a] == label[b]):
+            for a, b in _near_pairs(rows, least, settled):
                 for i, j in zip(a.tolist(), b.tolist(), strict=True):
-                    if label[i] != label[j] and similar(texts[i].as_py(), texts[j].as_py(), least):
+                    if label[i] != label[j] and similar(texts[i], texts[j], least):
                         label[label == label[j]] = label[i]
                         ends[0].append(i)
                         ends[1].append(j)
@@ -268,19 +339,22 @@ def remove_repeated_lines(docs: DataFrame, least_similarity: float = LEAST_SIMIL
     the lines that occur, or nearly occur, earlier in the corpus.
 
     Lines end at a line feed. Lines without a word stay. A null text is empty.
+    ``least_similarity`` is LEAST_SIMILARITY or more: windows are chosen for that.
     ``id_col`` must be unique; other columns are ignored, whatever their names.
     An empty table gives an empty result."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     lines = stored(_lines(texts))
     place = F.struct("id", "line")
-    classes = stored(lines.groupBy("hash", "fingerprint").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
-    signed = classes.select("hash", "fingerprint", F.explode(_signatures(F.col("fingerprint"))).alias("signature"))
-    partnered = stored(_with_partner(signed))
-    wanted = classes.join(broadcast_if_bounded(partnered.select("hash", "fingerprint").distinct()), ["hash", "fingerprint"], "left_semi")
+    classes = stored(
+        lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), *(F.first(c).alias(c) for c in ("length", "fingerprint", "signatures")))
+    )
+    signed_lines = classes.select("hash", "length", "fingerprint", F.explode("signatures").alias("signature"))
+    partnered = stored(_with_partner(signed_lines, least_similarity))
+    wanted = classes.join(broadcast_if_bounded(partnered.select("hash").distinct()), "hash", "left_semi")
     found = stored(_texts(texts, wanted.select("hash", "first.id", "first.line")))
     reached = connected_components(stored(_links(partnered.join(found, "hash"), least_similarity)))
     keep = classes.join(broadcast_if_bounded(reached), classes["first"] == reached["node"], "left")
-    keep = keep.withColumn("keep", F.coalesce("component", "first")).filter("n > 1 or keep <> first").select("hash", "fingerprint", "keep")
-    again = lines.join(broadcast_if_bounded(stored(keep)), ["hash", "fingerprint"]).filter(place != F.col("keep"))
+    keep = keep.withColumn("keep", F.coalesce("component", "first")).filter("n > 1 or keep <> first").select("hash", "keep")
+    again = lines.join(broadcast_if_bounded(stored(keep)), "hash").filter(place != F.col("keep"))
     removed = stored(again.groupBy("id").agg(F.collect_list("line").alias("removed")))
     return _without(texts.join(broadcast_if_bounded(removed), "id", "left").select("id", "text", "removed"))

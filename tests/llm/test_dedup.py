@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -147,12 +148,11 @@ def expected_lines(rows):
             if words := line.lower().split():
                 places[" ".join(words)].append((i, place))
     every = list(places)
-    prints = lines.simhashes([t.split() for t in every])
     groups = Groups(min(p) for p in places.values())
     for a, text in enumerate(every):
-        for b in np.flatnonzero(np.bitwise_count(prints ^ prints[a]) <= lines.MAX_BITS).tolist():
-            if lines.similar(text, every[b], lines.LEAST_SIMILARITY):
-                groups.link(min(places[text]), min(places[every[b]]))
+        for other in every[:a]:
+            if lines.similar(text, other, lines.LEAST_SIMILARITY):
+                groups.link(min(places[text]), min(places[other]))
     gone = {p for found in places.values() for p in found if p != groups.find(min(found))}
     kept = {i: [line for place, line in enumerate(text) if (i, place) not in gone] for i, text in texts.items()}
     return {i: (len(text), len(text) - len(kept[i]), "\n".join(kept[i])) for i, text in texts.items()}
@@ -170,6 +170,20 @@ def test_repeated_lines(spark, odd_docs, odd_rows, chunk, monkeypatch):
     assert sum(expected[i][1] for i, _ in variants) > 35
 
 
+def test_lines_with_a_changed_word_or_letter_meet(spark):
+    """Made-up lines of 3 to 80 words, each followed by a copy with one change."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(4, 8))) for _ in range((3, 10, 20, 80)[i % 4])]
+        changed, at = list(words), rng.randrange(len(words))
+        changed[at] = "other" if i % 8 > 3 and len(words) > 3 else "x" + changed[at][1:]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    near = {b for (_, x), (b, y) in zip(rows[::2], rows[1::2], strict=True) if lines.similar(x, y, lines.LEAST_SIMILARITY)}
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_removed > 0").collect()
+    assert len(near) > 390 and {r["id"] for r in found} == near
+
+
 def expected_links(rows, least):
     units = {}
     for i, vector, label in rows:
