@@ -4,9 +4,9 @@ A noisy channel turns what an author meant into what they typed: letters become
 look-alike digits and signs, are repeated, or are set apart by dots and spaces.
 Each word's possible origins form a lattice of characters; the Viterbi path under
 a character trigram model, counted over the whole corpus, restores the word.
-Plain words have a single path and skip the search.
+Words with a single path skip the search.
 
-Restored words are scored by their own spelling and their first letters, each
+Words are scored by their spelling and their first letters, as typed and as restored, each
 with a smoothed share of toxic documents among the labelled ones that hold it.
 A document's score is a logistic model of how many distinct words reach each of
 several levels of that share, and how densely. Shares seen while the logistic
@@ -48,9 +48,13 @@ LOOK_ALIKES = {
 SEPARATORS = ".-_*~'`·,"
 #: Costs, as negative logarithms, of a replaced, an inserted and a repeated character.
 REPLACED, INSERTED, REPEATED = 1.5, 1.0, 1.0
-LONGEST_DISGUISE = 30
-DISGUISED = re.compile(r"[^\W\d_][^\w\s]*[\d@$!|+*._~·-]+[^\w\s]*[^\W\d_]|^[\d@$!|+][^\W\d_]{2}|([^\W\d_])\1\1")
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+#: A word with more than one origin: it has a look-alike, a separator or a repeated letter.
+DISGUISED = re.compile(rf"[{re.escape(''.join(LOOK_ALIKES) + SEPARATORS)}]|(.)\1", re.DOTALL)
+MARKS = re.compile(r"^[\W_]+|[\W_]+$")
+#: Marks around a word. Look-alikes stay, as they may be its first or last letters.
+EDGES = re.compile(rf"^(?:(?![{re.escape(''.join(LOOK_ALIKES))}])[\W_])+|(?:(?![{re.escape(''.join(LOOK_ALIKES))}])[\W_])+$")
+#: Look-alikes that may as well be marks after a word.
+CLOSING = "!|+*"
 SPACED = re.compile(r"(?<!\S)[^\W\d_](?:[ .*_-][^\W\d_]){3,}(?!\S)")
 
 SYMBOLS = 28  # word edge, a to z, any other letter
@@ -97,6 +101,7 @@ class Restorer:
     def __init__(self, counts: np.ndarray):
         smoothed = counts + 0.1
         self.cost = (-np.log(smoothed / smoothed.sum(axis=2, keepdims=True))).tolist()
+        self.cache: dict[str, str] = {}
 
     @staticmethod
     def _symbol(letter: str) -> int:
@@ -104,36 +109,60 @@ class Restorer:
 
     def restore(self, word: str) -> str:
         """``word`` in lower case without marks at its ends, restored if disguised."""
-        if word.isalpha() and not DISGUISED.search(word):
-            return word
-        core = EDGES.sub("", word) if word[:1] not in LOOK_ALIKES else EDGES.sub("", word[1:]) and word[0] + EDGES.sub("", word[1:])
-        if not core or len(core) > LONGEST_DISGUISE or not DISGUISED.search(core):
-            return EDGES.sub("", word)
-        paths = {(0, 0): (0.0, "")}  # by the last two symbols
+        core = EDGES.sub("", word)
+        if not any(map(str.isalnum, core)):
+            return ""
+        if not DISGUISED.search(core):
+            return core
+        found = self.cache.get(core)
+        if found is None:
+            if len(self.cache) > CACHED_WORDS:
+                self.cache.clear()
+            found = self.cache[core] = self._search(core)
+        return found
+
+    def _search(self, core: str) -> str:
+        """The most likely origin of typed characters."""
+        closing = len(core.rstrip(CLOSING))
+        before = ""
+        paths: dict = {(0, 0): (0.0, None)}  # by the last two symbols: cost, and (letter, path before it)
         for i, typed in enumerate(core):
             origins = [(letter, REPLACED) for letter in LOOK_ALIKES.get(typed, "")]
             if typed.isalpha():
                 origins.append((typed, 0.0))
-            if typed in SEPARATORS:
+            if typed in SEPARATORS or i >= closing:
                 origins.append(("", INSERTED))
-            elif i and typed == core[i - 1]:
+            elif typed == before:
                 origins.append(("", REPEATED))
-            best: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in paths.items():
+            before = typed
+            best: dict = {}
+            for (a, b), (cost, path) in paths.items():
                 for letter, extra in origins or [("", 2 * INSERTED)]:
                     if letter:
                         c = self._symbol(letter)
-                        step = ((b, c), (cost + extra + self.cost[a][b][c], text + letter))
+                        state, total, then = (b, c), cost + extra + self.cost[a][b][c], (letter, path)
                     else:
-                        step = ((a, b), (cost + extra, text))
-                    if step[0] not in best or step[1] < best[step[0]]:
-                        best[step[0]] = step[1]
+                        state, total, then = (a, b), cost + extra, path
+                    if state not in best or total < best[state][0]:
+                        best[state] = (total, then)
             paths = best
-        return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
+        path = min(((cost + self.cost[a][b][0], path) for (a, b), (cost, path) in paths.items()), key=lambda end: end[0])[1]
+        letters = []
+        while path:
+            letters.append(path[0])
+            path = path[1]
+        return "".join(reversed(letters))
 
+    def spellings(self, word: str) -> set[str]:
+        """``word`` as typed, without marks at its ends, and as restored."""
+        return {MARKS.sub("", word), self.restore(word)}
 
-def _features(word: str) -> list[str]:
-    return [word[:n] for n in PREFIXES if n < len(word)] + [word + "$"]
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"cache": {}}
+
+
+def _features(words: set[str]) -> set[str]:
+    return {f for word in words for f in (*(word[:n] for n in PREFIXES if n < len(word)), word + "$")}
 
 
 def _words(text: str) -> set[str]:
@@ -149,7 +178,7 @@ def _feature_rows(labelled: DataFrame, restorer: Restorer, wanted: frozenset[str
         for batch in batches:
             counts: Counter[str] = Counter()
             for text in batch.column(0).to_pylist():
-                found = {f for word in _words(text or "") for f in _features(restorer.restore(word))}
+                found = {f for word in _words(text or "") for f in _features(restorer.spellings(word))}
                 counts.update(found if wanted is None else found & wanted)
             yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["feature", "n"])
 
@@ -182,7 +211,7 @@ class Model:
         for word in words:
             share = cache.get(word)
             if share is None:
-                share = cache[word] = max((shares.get(f, 0.0) for f in _features(self.restorer.restore(word))), default=0.0)
+                share = cache[word] = max((shares.get(f, 0.0) for f in _features(self.restorer.spellings(word))), default=0.0)
             if share:
                 high.append(share)
         counts = [sum(s >= level for s in high) for level in LEVELS]

@@ -16,6 +16,15 @@ def test_disguised_words_are_restored(spark):
         assert restorer.restore(typed) == meant
 
 
+def test_every_kind_of_disguise_is_restored(spark):
+    """Made-up text and spellings."""
+    text = "the idiot said that a stupid slut is a loser and an ass with hate, the worthless idiot is stupid " * 50
+    restorer = toxicity.Restorer(toxicity.character_counts(spark.createDataFrame([(text,)], "text string")))
+    spellings = {"idi07": "idiot", "hat3": "hate", "$1ut": "slut", "a$$": "ass", "stuupid": "stupid", "iidiot": "idiot", "idiot!": "idiot"}
+    spellings["id" + "i" * 5000 + "ot"] = "idiot"
+    assert {typed: restorer.restore(typed) for typed in spellings} == spellings
+
+
 def ranked_right(scores: np.ndarray, marks: np.ndarray) -> float:
     """How often a toxic document scores above a clean one."""
     toxic, clean = scores[marks == 1], scores[marks == 0]
