@@ -4,6 +4,8 @@ A noisy channel turns what an author meant into what they typed: letters become
 look-alike digits and signs, are repeated, or are set apart by dots and spaces.
 Each word's possible origins form a lattice of characters; the Viterbi path under
 a character trigram model, counted over the whole corpus, restores the word.
+In a run of single characters a blank may have been put in or may end a word, so
+the same search also finds the words of the run.
 Words with a single path skip the search.
 
 Words are scored by their spelling and their first letters, as typed and as restored, each
@@ -55,7 +57,8 @@ MARKS = re.compile(r"^[\W_]+|[\W_]+$")
 EDGES = re.compile(rf"^(?:(?![{re.escape(''.join(LOOK_ALIKES))}])[\W_])+|(?:(?![{re.escape(''.join(LOOK_ALIKES))}])[\W_])+$")
 #: Look-alikes that may as well be marks after a word.
 CLOSING = "!|+*"
-SPACED = re.compile(r"(?<!\S)[^\W\d_](?:[ .*_-][^\W\d_]){3,}(?!\S)")
+#: Single characters set apart by blanks, or by blanks and other separators.
+SPACED = re.compile(r"(?<!\S)\S(?:(?:\s+|[.*_-])\S)+(?!\S)")
 
 SYMBOLS = 28  # word edge, a to z, any other letter
 PREFIXES = range(3, 8)
@@ -105,14 +108,14 @@ class Restorer:
 
     @staticmethod
     def _symbol(letter: str) -> int:
-        return ord(letter) - 96 if "a" <= letter <= "z" else 27
+        return 0 if letter == " " else ord(letter) - 96 if "a" <= letter <= "z" else 27
 
     def restore(self, word: str) -> str:
         """``word`` in lower case without marks at its ends, restored if disguised."""
         core = EDGES.sub("", word)
         if not any(map(str.isalnum, core)):
             return ""
-        if not DISGUISED.search(core):
+        if " " not in core and not DISGUISED.search(core):
             return core
         found = self.cache.get(core)
         if found is None:
@@ -130,11 +133,13 @@ class Restorer:
             origins = [(letter, REPLACED) for letter in LOOK_ALIKES.get(typed, "")]
             if typed.isalpha():
                 origins.append((typed, 0.0))
-            if typed in SEPARATORS or i >= closing:
+            if typed == " ":
+                origins = [(" ", 0.0), ("", 0.0)]
+            elif typed in SEPARATORS or i >= closing:
                 origins.append(("", INSERTED))
             elif typed == before:
                 origins.append(("", REPEATED))
-            before = typed
+            before = before if typed == " " else typed
             best: dict = {}
             for (a, b), (cost, path) in paths.items():
                 for letter, extra in origins or [("", 2 * INSERTED)]:
@@ -154,7 +159,10 @@ class Restorer:
         return "".join(reversed(letters))
 
     def spellings(self, word: str) -> set[str]:
-        """``word`` as typed, without marks at its ends, and as restored."""
+        """``word`` as typed, without marks at its ends, and as restored; of a run of
+        single characters, the words found in it."""
+        if " " in word:
+            return set(self.restore(word).split())
         return {MARKS.sub("", word), self.restore(word)}
 
     def __getstate__(self) -> dict:
@@ -166,9 +174,9 @@ def _features(words: set[str]) -> set[str]:
 
 
 def _words(text: str) -> set[str]:
-    """Distinct typed words, with letters that stand apart joined as one more word."""
+    """Distinct typed words, and runs of single characters with one blank between them."""
     text = text.lower()
-    return set(text.split()).union("".join(c for c in m[0] if c.isalpha()) for m in SPACED.finditer(text))
+    return set(text.split()).union(run for m in SPACED.finditer(text) if " " in (run := " ".join(m[0].split())))
 
 
 def _feature_rows(labelled: DataFrame, restorer: Restorer, wanted: frozenset[str] | None) -> DataFrame:

@@ -25,6 +25,16 @@ def test_every_kind_of_disguise_is_restored(spark):
     assert {typed: restorer.restore(typed) for typed in spellings} == spellings
 
 
+def test_words_are_found_in_runs_of_single_characters(spark):
+    """Made-up text and spellings."""
+    text = "the idiot said that a stupid person is a loser and you idiot are bad, you are the worthless idiot and a stupid one " * 50
+    restorer = toxicity.Restorer(toxicity.character_counts(spark.createDataFrame([(text,)], "text string")))
+    runs = {"a s t u p i d": "a stupid", "y o u i d i o t": "you idiot", "1 d 1 0 t": "idiot", "b a d": "bad", "so s  t\nu p i d one": "stupid"}
+    for typed, meant in runs.items():
+        found = set().union(*map(restorer.spellings, toxicity._words(typed)))
+        assert found >= set(meant.split()), typed
+
+
 def ranked_right(scores: np.ndarray, marks: np.ndarray) -> float:
     """How often a toxic document scores above a clean one."""
     toxic, clean = scores[marks == 1], scores[marks == 0]
