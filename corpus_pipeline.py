@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder), where ``docs`` holds what the stage
 before kept, and returns the documents it keeps with their columns unchanged.
-The last one places every document in padded batches. ``run`` writes each
+The last one places every document's tokens in padded batches; the environment
+variable TOKENIZER_DIR names the folder of the tokenizer file. ``run`` writes each
 stage's output as Parquet under the session's shared folder and reads it again
 for the next, so a lost executor costs one stage at most.
 """
@@ -12,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import exact_dedup, packing, secrets, simhash, toxicity
-from strata.llm.queries import TOXIC, held_out
+from strata.llm import exact_dedup, secrets, simhash, toxicity
+from strata.llm.queries import TOXIC, held_out, packed
 from strata.session import run_folder
 
 
@@ -47,8 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Length bucket and batch of every piece of every document."""
-    sizes = docs.select(F.col("doc_id").alias("id"), packing.word_count(F.col("text")).alias("n_tokens"))
-    return packing.pack(sizes).withColumnRenamed("id", "doc_id")
+    return packed(docs)
 
 
 STAGES = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import bpe, embedding_join, exact_dedup, lines, packing, passages, pii, secrets, simhash, toxicity
 from strata.llm.spans import joined
+from strata.session import stored
 
 #: Documents that score this much count as toxic.
 TOXIC = 0.7
@@ -63,11 +64,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return _span_digests(pii.find_personal_data(_table(spark, folder, "documents")), pii.BASE_KINDS)
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> str:
+    """``byte_bpe_50k.json`` in ``tokenizer_dir``; by default the environment variable
+    TOKENIZER_DIR names the folder."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document encoded to byte-level BPE tokens and decoded again.
-    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; by default the environment
-    variable TOKENIZER_DIR names it."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """Every document encoded to byte-level BPE tokens and decoded again."""
+    tokenizer = tokenizer_file(tokenizer_dir)
     out = bpe.decode(bpe.encode(_table(spark, folder, "documents"), tokenizer), tokenizer)
     return out.select(
         F.col("id").alias("doc_id"),
@@ -77,11 +82,16 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     )
 
 
-def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces in length buckets and token-budget batches, its
-    words taken as tokens."""
-    docs = _table(spark, folder, "documents").select(F.col("doc_id").alias("id"), packing.word_count(F.col("text")).alias("n_tokens"))
-    return packing.pack(docs).withColumnRenamed("id", "doc_id")
+def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The BPE tokens of every document in length buckets and token-budget batches.
+    Packing reads the counts twice, so they are stored."""
+    tokens = bpe.encode(docs, tokenizer_file(tokenizer_dir))
+    return packing.pack(stored(tokens.select("id", F.size("tokens").cast("long").alias("n_tokens")))).withColumnRenamed("id", "doc_id")
+
+
+def padded_batches(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's pieces in length buckets and token-budget batches."""
+    return packed(_table(spark, folder, "documents"), tokenizer_dir)
 
 
 def held_out(doc_id: Column) -> Column:

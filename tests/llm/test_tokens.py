@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm import bpe, packing
+import corpus_pipeline
+from strata.llm import bpe, packing, queries
 
 TEXTS = ["<|endoftext|>a<|endoftext|>", "don't I'll  do it \n\n now", "aaaaaaaaaaaaaaaaaaaaaaaaaaaa", "\x00\x7fĀ ́", "ⅷ½ 12,345.67 =====" * 50]
 
@@ -37,6 +38,16 @@ def test_word_count(spark, odd_docs, odd_rows):
     assert found == {i: len((text or "").encode().split()) for i, text in odd_rows}
 
 
+def test_packing_counts_the_tokens_of_the_tokenizer(spark, tiny_dir, tokenizer):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    library = Tokenizer.from_file(tokenizer)
+    library.no_truncation()
+    library.no_padding()
+    expected = {r["doc_id"]: len(library.encode(r["text"] or "", add_special_tokens=False).ids) for r in docs.collect()}
+    for batches in (queries.padded_batches(spark, tiny_dir), corpus_pipeline.pack_batches(spark, docs, tiny_dir)):
+        assert dict(batches.groupBy("doc_id").agg(F.sum("n_tokens")).collect()) == expected
+
+
 def padding(histogram: dict[int, int], bounds) -> int:
     return sum(n * (min(b for b in bounds if b >= length) - length) for length, n in histogram.items())
 
