@@ -65,7 +65,6 @@ PREFIXES = range(3, 8)
 PRIOR_WEIGHT = 4.0
 LEVELS = (0.3, 0.45, 0.6, 0.75, 0.9)
 MAX_LABELLED = 20_000
-MAX_FEATURES = 200_000
 LEAST_TOXIC_DOCS = 3
 CACHED_WORDS = 300_000
 
@@ -259,7 +258,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED,
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     n_toxic, n = sizes.get(1, 0), sum(sizes.values())
     rows = _feature_rows(known.filter("toxic = 1"), restorer, None).filter(F.col("n") >= LEAST_TOXIC_DOCS)
-    toxic = {r["feature"]: r["n"] for r in rows.orderBy(F.desc("n"), "feature").limit(MAX_FEATURES).collect()}
+    toxic = {r["feature"]: r["n"] for r in rows.collect()}
     rows = _feature_rows(known.filter("toxic = 0"), restorer, frozenset(toxic))
     clean = {r["feature"]: r["n"] for r in rows.collect()}
     model = Model(restorer, toxic, clean, (n_toxic + 0.5) / (n + 1))

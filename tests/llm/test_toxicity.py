@@ -35,6 +35,15 @@ def test_words_are_found_in_runs_of_single_characters(spark):
         assert found >= set(meant.split()), typed
 
 
+def test_rare_toxic_spellings_are_kept(spark):
+    """Made-up words: three toxic documents share 60,000 of them."""
+    words = ["".join(chr(97 + i * 7919 * 104_729 // 26**k % 26) for k in range(8)) for i in range(60_000)]
+    docs = spark.createDataFrame([(i, " ".join(words) if i < 3 else "plain text") for i in range(6)], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(i, int(i < 3)) for i in range(6)], "doc_id long, toxic int"))
+    spelled = toxicity._features({s for word in words for s in model.restorer.spellings(word)})
+    assert len(spelled) > 200_000 and spelled <= model.shares[0].keys()
+
+
 def ranked_right(scores: np.ndarray, marks: np.ndarray) -> float:
     """How often a toxic document scores above a clean one."""
     toxic, clean = scores[marks == 1], scores[marks == 0]
