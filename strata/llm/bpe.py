@@ -18,6 +18,7 @@ left-hand part of the second while both exist.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -29,10 +30,12 @@ from pyspark.sql import functions as F
 
 #: How the byte-level rule splits text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The same rule for texts of ASCII characters alone, which the standard library splits faster.
+ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?![^\x20\x09-\x0D])|[\x20\x09-\x0D]+"
 NEVER = 1 << 40
 #: Stands between words in the matcher's text, where each byte is one character.
 BETWEEN = "\u0100"
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 CHARS_AT_ONCE = 4_000_000
 
 
@@ -62,6 +65,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.words = regex.compile(WORDS)
+        self.ascii_words = re.compile(ASCII_WORDS)
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile("|".join(map(regex.escape, special))) if special else None
         self.cache: dict[str, bytes] = {}
@@ -194,25 +198,28 @@ class Encoder:
             self._keep([words[i] for i in again], *self.merge([raw[i] for i in again]))
 
     def _keep(self, words: list[str], tokens: np.ndarray, owner: np.ndarray) -> None:
+        if not len(owner):
+            return
         data = tokens.astype(np.int32).tobytes()
-        starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]]) if len(owner) else owner
+        starts = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
         ends = (np.r_[starts[1:], len(owner)] * 4).tolist()
         for word, start, end in zip(owner[starts].tolist(), (starts * 4).tolist(), ends, strict=True):
             self.cache[words[word]] = data[start:end]
 
     def split(self, text: str) -> list[str]:
         """The words of a text; special tokens stand as words of their own."""
+        findall = (self.ascii_words if text.isascii() else self.words).findall
         if self.special is None or not (found := list(self.special.finditer(text))):
-            return self.words.findall(text)
+            return findall(text)
         words, at = [], 0
         for m in found:
-            words += self.words.findall(text[at : m.start()])
+            words += findall(text[at : m.start()])
             words.append(m[0])
             at = m.end()
-        return words + self.words.findall(text[at:])
+        return words + findall(text[at:])
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
+    def encoded(self, texts: list[str]) -> Iterator[bytes]:
+        """The token ids of each text, four bytes an id."""
         split = [self.split(t) for t in texts]
         if len(self.cache) > CACHED_WORDS:
             self.cache = {}
@@ -221,7 +228,11 @@ class Encoder:
         if new := list(set().union(*split) - self.cache.keys()):
             self.learn(new)
         get = self.cache.__getitem__
-        return [np.frombuffer(b"".join(map(get, words)), np.int32) for words in split]
+        return (b"".join(map(get, words)) for words in split)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        return [np.frombuffer(ids, np.int32) for ids in self.encoded(texts)]
 
 
 def _in_pieces(texts: list[str]) -> Iterator[list[str]]:
@@ -260,6 +271,22 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     return rows.mapInArrow(run, "id long, tokens array<int>")
 
 
+def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens), one row per row of ``docs``: how many ids ``encode`` gives."""
+    with open(tokenizer, encoding="utf-8") as file:
+        content = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(Vocabulary(content))
+        for batch in batches:
+            pieces = _in_pieces([t or "" for t in batch.column(1).to_pylist()])
+            counts = [len(ids) // 4 for texts in pieces for ids in encoder.encoded(texts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], names=["id", "n_tokens"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "id long, n_tokens long")
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """(id, tokens, text) from (id, tokens). Bytes that are no UTF-8 are replaced."""
     with open(tokenizer, encoding="utf-8") as file:

@@ -85,8 +85,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The BPE tokens of every document in length buckets and token-budget batches.
     Packing reads the counts twice, so they are stored."""
-    tokens = bpe.encode(docs, tokenizer_file(tokenizer_dir))
-    return packing.pack(stored(tokens.select("id", F.size("tokens").cast("long").alias("n_tokens")))).withColumnRenamed("id", "doc_id")
+    counts = bpe.count_tokens(docs, tokenizer_file(tokenizer_dir))
+    return packing.pack(stored(counts)).withColumnRenamed("id", "doc_id")
 
 
 def padded_batches(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

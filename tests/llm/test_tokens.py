@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from strata.llm import bpe, packing, queries
 
-TEXTS = ["<|endoftext|>a<|endoftext|>", "don't I'll  do it \n\n now", "aaaaaaaaaaaaaaaaaaaaaaaaaaaa", "\x00\x7fĀ ́", "ⅷ½ 12,345.67 =====" * 50]
+TEXTS = ["<|endoftext|>a<|endoftext|>", "don't I'll  do it \n\n now", "aaaaaaaaaaaaaaaaaaaaaaaaaaaa", "\x00\x7fĀ ́", "a\x1c\x1fb \x1d \x0b\x85 c", "ⅷ½ 12,345.67 =====" * 50]
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,14 @@ def test_encode_and_decode(spark, odd_docs, odd_rows, tokenizer):
     assert {r["id"]: r["text"] for r in found} == {i: library.decode(ids, skip_special_tokens=False) for i, ids in expected.items()}
 
 
+def test_words_whose_proposals_all_fail(tokenizer):
+    """Each word alone, so that a batch may hold nothing but words to be merged exactly."""
+    library = Tokenizer.from_file(tokenizer)
+    encoder = bpe.Encoder(bpe.Vocabulary(open(tokenizer, encoding="utf-8").read()))
+    for word in ["deduplication", "tokenizers", " whitespace", "hyperparameters", "unbelievable", "preprocessing", "", "misunderstandings"]:
+        assert [ids.tolist() for ids in encoder.encode([word])] == [library.encode(word, add_special_tokens=False).ids]
+
+
 def test_word_count(spark, odd_docs, odd_rows):
     found = dict(odd_docs.select("doc_id", packing.word_count(F.col("text"))).collect())
     assert found == {i: len((text or "").encode().split()) for i, text in odd_rows}
