@@ -8,13 +8,15 @@ embedding, label) or ``labels`` (doc_id, toxic, ...), stored as
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, embedding_join, exact_dedup, lines, packing, passages, pii, secrets, simhash, toxicity
+from strata.llm import bpe, embedding_join, exact_dedup, lines, packing, passages, pii, secrets, simhash, toxicity, vector_codes, whitening
 from strata.llm.spans import joined
+from strata.operators.joins import broadcast_if_bounded
 from strata.session import stored
 
 #: Documents that score this much count as toxic.
@@ -127,3 +129,35 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 200-byte strings that also start elsewhere."""
     out = passages.remove_repeated(_table(spark, folder, "documents"))
     return out.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 16 principal components at unit variance, one row each."""
+    out = whitening.whiten(_table(spark, folder, "embeddings"))
+    places = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return out.select("id", "n", "deviation", "identity_error", places).select(
+        F.col("id").alias("vec_id"),
+        (F.col("pos") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "col.whitened",
+        "col.explained",
+        "identity_error",
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with its own error and that of all its label."""
+    table = _table(spark, folder, "embeddings")
+    codes, books = vector_codes.compress(table)
+    labels = table.select(F.col("vec_id").alias("id"), "label").distinct()
+    coded = stored(codes.join(labels, "id"))
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    return coded.join(broadcast_if_bounded(errors), F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
