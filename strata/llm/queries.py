@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, embedding_join, exact_dedup, lines, packing, passages, pii, secrets, simhash, toxicity, vector_codes, whitening
+from strata.llm import bpe, embedding_join, exact_dedup, lines, packing, passages, pii, quality, secrets, simhash, toxicity, vector_codes, whitening
 from strata.llm.spans import joined
 from strata.operators.joins import broadcast_if_bounded
 from strata.session import stored
@@ -161,3 +161,10 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
         "label_error",
         F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures of every document and whether it passes the rules of its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    out = quality.judge(_table(spark, folder, "documents"))
+    return out.select(F.col("id").alias("doc_id"), *counts, "base_failed", "kept", "failed")
