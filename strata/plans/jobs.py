@@ -25,7 +25,7 @@ def lakehouse(spark: SparkSession, folder: str, label: str) -> RetailLakehouse:
     return RetailLakehouse(RetailSource(spark, folder), run_folder(spark, label))
 
 
-def first_daily_file(source: RetailSource) -> str:
+def first_daily_file(source: RetailSource) -> str | None:
     row = (
         source.daily_lines()
         .groupBy("file_name")
@@ -34,9 +34,7 @@ def first_daily_file(source: RetailSource) -> str:
         .select("file_name")
         .first()
     )
-    if row is None:
-        raise ValueError("no daily files")
-    return row[0]
+    return row[0] if row else None
 
 
 # ------------------------------------------------------------------- bronze
@@ -92,10 +90,11 @@ def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- daily loads
 def incremental_batch(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
-    """Silver after the base build and one daily file (default: the earliest)."""
+    """Silver after the base build and one daily file (default: the earliest, if any)."""
     lh = lakehouse(spark, folder, "batch")
     lh.build_silver()
-    lh.load_file(file_name or first_daily_file(lh.source))
+    if file_name := file_name or first_daily_file(lh.source):
+        lh.load_file(file_name)
     return lh.silver().select(*SILVER_COLUMNS)
 
 
@@ -136,7 +135,7 @@ def batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return silver.batch_metrics(source, silver_table(spark, folder), base_rows)
 
 
-def _fingerprint(df: DataFrame) -> DataFrame:
+def fingerprint(df: DataFrame) -> DataFrame:
     """Row count and two order-independent hash sums of whole rows: equal
     multisets give equal fingerprints."""
     # Hashes pass over NULLs, so which values are NULL is hashed too.
@@ -157,11 +156,11 @@ def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
     lh = lakehouse(spark, folder, "replay")
     lh.build_silver()
     lh.load_files()
-    before = {name: _fingerprint(lh.store.read(name)).first() for name in (SILVER, QUARANTINE)}
+    before = {name: fingerprint(lh.store.read(name)).first() for name in (SILVER, QUARANTINE)}
     lh.load_files(replay=True)
     rows = []
     for name, label in ((SILVER, "silver"), (QUARANTINE, "quarantine")):
-        after = _fingerprint(lh.store.read(name)).first()
+        after = fingerprint(lh.store.read(name)).first()
         rows.append((label, int(before[name]["rows"]), int(after["rows"]), tuple(before[name]) == tuple(after)))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, unchanged boolean")
 
@@ -175,7 +174,7 @@ def resume_batch_sequence(spark: SparkSession, folder: str, stop_at: int | None
     files = [f for f, _ in first.daily_files()]
     k = len(files) // 2 if stop_at is None else stop_at
     try:
-        first.load_files(stop_before_quarantine_of=files[k])
+        first.load_files(stop_before_quarantine_of=files[k] if files else None)
     except LoadInterrupted:
         pass
     restarted = RetailLakehouse(RetailSource(spark, folder), root)
@@ -237,11 +236,11 @@ def silver_key_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_month_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Write final silver partitioned by order month and read the folder back."""
-    lh = built_lakehouse(spark, folder)
-    fs = lh.silver().select(*SILVER_COLUMNS).withColumn("the_month", F.date_format("order_date", "yyyy-MM"))
-    lh.store.replace_partitions("silver_by_month", fs, ["the_month"])
+    fs = silver_table(spark, folder).withColumn("the_month", F.date_format("order_date", "yyyy-MM"))
+    store = TableStore(spark, run_folder(spark, "months"))
+    store.replace_partitions("silver_by_month", fs, ["the_month"])
     schema = T.StructType([*fs.schema.fields])
-    return lh.store.read("silver_by_month", schema).select(*SILVER_COLUMNS, "the_month")
+    return store.read("silver_by_month", schema).select(*SILVER_COLUMNS, "the_month")
 
 
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -418,8 +418,10 @@ class RetailLakehouse:
 
     # ------------------------------------------------------------------- gold
     def refresh_gold(self) -> DataFrame:
-        """Rebuild the four gold tables from current silver (full rebuilds)."""
+        """Rebuild the four gold tables from current silver (full rebuilds). The report
+        holds one row a table, so it is returned as values: it outlives the next rebuild."""
         silver = self.silver()
         for name, build in gold.GOLD_TABLES.items():
             self.store.replace(name, build(silver))
-        return gold.gold_report(self.spark, {name: self.store.read(name) for name in gold.GOLD_TABLES})
+        report = gold.gold_report(self.spark, {name: self.store.read(name) for name in gold.GOLD_TABLES})
+        return self.spark.createDataFrame(report.collect(), report.schema)

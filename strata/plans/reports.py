@@ -18,9 +18,12 @@ from strata.functions.money import as_double, exact_sum, money_sum, round_money
 from strata.functions.text import month_label, title_case, trim_spaces
 from strata.operators import baskets as basket_ops
 from strata.operators.aggregate import distinct_count, line_count, revenue_by
+from strata.operators.conform import PRODUCTS
 from strata.operators.history import as_of, scd2_versions
+from strata.operators.joins import broadcast_if_bounded
 from strata.operators.models import delay_regression, kmeans_clusters, linear_trend_forecast, month_index
 from strata.operators.ranking import equal_buckets, global_rank, top_n, top_per_group
+from strata.operators.recommend import recommend
 from strata.operators.sketches import approx_distinct, approx_quantiles, stratified_sample
 from strata.operators.timeseries import gap_filled_daily, trailing, trend
 from strata.plans.catalog import silver_table
@@ -496,6 +499,19 @@ def product_pair_affinity(spark: SparkSession, folder: str, min_orders: int = 20
 
 
 # --------------------------------------------------------------- models
+def product_recommendations(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Up to ``n`` products for every customer, accounts without orders included, that the
+    customer has not bought yet; each product with its name."""
+    fs = final_silver(spark, folder)
+    bought = fs.groupBy("customer_id", "product_id").agg(F.count_distinct("order_id").alias("times"))
+    source = RetailSource(spark, folder)
+    found = recommend(bought, source.table("customer_accounts"), n)
+    names = PRODUCTS.one_per_key(source.table("product_catalog")).select("product_id", "product_name")
+    return found.join(broadcast_if_bounded(names), "product_id", "left").select(
+        "customer_id", "rank", "product_id", "product_name", "score", "learned_from"
+    )
+
+
 def customer_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
     """Customers grouped into ``k`` behaviour clusters by k-means on
     log-scaled recency, frequency and monetary value."""

@@ -9,11 +9,16 @@ and older rows reading NULL for them) and partitioned ``replace_partitions``
 Parquet has no multi-file transaction, so jobs built on this store keep every
 append keyed and idempotent: replaying a step after a failure re-derives what
 is missing and never writes a row twice.
+
+A store may publish its tables in a database. The catalog then says where each
+table lies, so a table can move to a rewritten folder in one catalog update.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +27,61 @@ from pyspark.sql import types as T
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+        """``database`` names the database an earlier run published these tables in."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        self._folders: dict[str, str] = {}
+        self._made: set[str] = set()  # folders whose whole content this store wrote
         # Schemas of the tables this store has written or read, so appends do
         # not re-read a table's footers just to learn its columns.
         self._schemas: dict[str, T.StructType] = {}
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The table's folder: where the database says, else its own under the root."""
+        if name not in self._folders:
+            self._folders[name] = self._published_folder(name) or f"{self.root}/{name}"
+        return self._folders[name]
+
+    def _published_folder(self, name: str) -> str | None:
+        if self.database is None or not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            return None
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{self.database}`.`{name}`").filter("col_name = 'Location'")
+        folder = facts.first()["data_type"]
+        # Another store may have published a table of this name since.
+        return folder if urlparse(folder).path.startswith(f"{urlparse(self.root).path}/") else None
+
+    def move(self, name: str, folder: str) -> None:
+        """Let a table read ``folder``, which must hold all its rows, from now on. For a
+        published table this is one update of the catalog, which later stores follow; a stop
+        before or after it leaves a whole table."""
+        if self.database is not None and self.spark.catalog.tableExists(f"{self.database}.{name}"):
+            self.spark.sql(f"ALTER TABLE `{self.database}`.`{name}` SET LOCATION '{folder}'")
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        self._folders[name] = folder
+
+    def write_aside(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` to a new folder beside the tables, for ``move``; returns the folder."""
+        folder = f"{self.root}/_aside/{name}-{uuid4().hex[:12]}"
+        df.write.parquet(folder)
+        self._made.add(folder)
+        return folder
+
+    def rewrite(self, name: str, df: DataFrame) -> None:
+        """Replace a table by rows computed from itself. The old rows stay whole until the
+        new ones are."""
+        old = self.path(name)
+        self.move(name, self.write_aside(name, df))
+        self._schemas[name] = df.schema
+        self.discard(old)
+
+    def discard(self, folder: str) -> None:
+        """Delete a folder that no table uses any more, if this store wrote all of it."""
+        if folder in self._made and folder not in self._folders.values():
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            self._made.remove(folder)
 
     def written(self) -> list[str]:
         """The tables this store has written or read, staging tables included."""
@@ -65,6 +116,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
+        self._made.add(self.path(name))
         self._schemas[name] = df.schema if not partition_by else None
         if partition_by:
             self._schemas.pop(name)
@@ -121,8 +173,10 @@ class TableStore:
         """
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name in names:
+            folder = self.path(name)
             self.spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-            self.spark.catalog.createTable(f"{database}.{name}", path=self.path(name), source="parquet")
+            self.spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet")
+        self.database = database
 
     def as_view(self, name: str, view: str | None = None) -> DataFrame:
         """Expose a stored table to SQL as a temporary view of this session."""
