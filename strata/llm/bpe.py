@@ -35,7 +35,9 @@ ASCII_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^A-Za-z0-9\x20\x
 NEVER = 1 << 40
 #: Stands between words in the matcher's text, where each byte is one character.
 BETWEEN = "\u0100"
-CACHED_WORDS = 500_000
+#: Words an encoder remembers: fewer where their ids are also sent on and decoded.
+CACHED_WORDS = 200_000
+COUNTED_WORDS = 500_000
 CHARS_AT_ONCE = 4_000_000
 
 
@@ -62,8 +64,9 @@ class Vocabulary:
 
 
 class Encoder:
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, cached_words: int = CACHED_WORDS):
         self.vocabulary = vocabulary
+        self.cached_words = cached_words
         self.words = regex.compile(WORDS)
         self.ascii_words = re.compile(ASCII_WORDS)
         special = sorted(vocabulary.special, key=len, reverse=True)
@@ -221,7 +224,7 @@ class Encoder:
     def encoded(self, texts: list[str]) -> Iterator[bytes]:
         """The token ids of each text, four bytes an id."""
         split = [self.split(t) for t in texts]
-        if len(self.cache) > CACHED_WORDS:
+        if len(self.cache) > self.cached_words:
             self.cache = {}
         for token, i in self.vocabulary.special.items():
             self.cache[token] = np.array([i], np.int32).tobytes()
@@ -277,7 +280,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         content = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Vocabulary(content))
+        encoder = Encoder(Vocabulary(content), COUNTED_WORDS)
         for batch in batches:
             pieces = _in_pieces([t or "" for t in batch.column(1).to_pylist()])
             counts = [len(ids) // 4 for texts in pieces for ids in encoder.encoded(texts)]
