@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.text import month_label
 from strata.operators.joins import broadcast_if_bounded
 from strata.operators.ranking import global_rank
 from strata.plans.catalog import silver_table
@@ -22,7 +23,8 @@ from strata.session import run_folder, stored
 NUMBERS = "customer_numbers"
 SUMMARIES = "customers_by_day"
 DEFAULT_DAYS = (7, 30, 90, 365)
-DAY_BITS = "bucket long, bits binary, order_date date"
+#: A folder holds the summaries of one month, so that few files hold them all.
+DAY_BITS = "order_date date, bucket long, bits binary, order_month string"
 
 
 def _number_customers(store: TableStore, lines: DataFrame) -> None:
@@ -46,15 +48,17 @@ def summarise(store: TableStore, lines: DataFrame) -> None:
     bits = days.groupBy("order_date", F.bitmap_bucket_number("number").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits")
     )
+    bits = stored(bits.withColumn("order_month", month_label("order_date")))
     if store.exists(SUMMARIES):
-        touched = F.broadcast(bits.select("order_date").distinct())  # one row a day
-        known = daily_summaries(store).join(touched, "order_date", "left_semi")
-        bits = bits.unionByName(known).groupBy("order_date", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-    store.replace_partitions(SUMMARIES, stored(bits.select("bucket", "bits", "order_date")), ["order_date"])
+        touched = F.broadcast(bits.select("order_month").distinct())
+        known = daily_summaries(store).join(touched, "order_month", "left_semi")
+        both = bits.unionByName(known).groupBy("order_month", "order_date", "bucket")
+        bits = stored(both.agg(F.bitmap_or_agg("bits").alias("bits")))
+    store.replace_partitions(SUMMARIES, bits.select("order_date", "bucket", "bits", "order_month"), ["order_month"])
 
 
 def daily_summaries(store: TableStore) -> DataFrame:
-    """(bucket, bits, order_date)"""
+    """(order_date, bucket, bits, order_month), a few rows per order date."""
     return store.spark.read.schema(DAY_BITS).parquet(store.path(SUMMARIES))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import random
 
 from pyspark.sql import functions as F
@@ -59,11 +58,15 @@ def test_customers_of_random_periods(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     schema = "order_date date, customer_id string"
     periods.summarise(store, spark.createDataFrame(bought + crowd, schema))
-    before = {f: os.stat(f).st_mtime_ns for f in map(str, (tmp_path / periods.SUMMARIES).rglob("*.parquet"))}
+
+    def summaries():
+        return {(r["order_date"], r["bucket"]): bytes(r["bits"]) for r in periods.daily_summaries(store).collect()}
+
+    before = summaries()
     for _ in range(2):
         periods.summarise(store, spark.createDataFrame(late, schema))
-    changed = [f for f, at in before.items() if not os.path.exists(f) or os.stat(f).st_mtime_ns != at]
-    assert changed and all(str(first + dt.timedelta(60)) in f for f in changed)
+    after = summaries()
+    assert {day for day, bucket in after if after[day, bucket] != before.get((day, bucket))} == {day for day, _ in late}
     spans = [(a, a + dt.timedelta(n)) for a, n in ((first + dt.timedelta(r.randrange(-20, 420)), r.choice([0, 1, 6, 29, 63, 64, 200, 500])) for _ in range(60))]
     spans += [(first, first - dt.timedelta(1))]
     found = periods.customers_in(periods.daily_summaries(store), spark.createDataFrame(spans * 2, "first_day date, last_day date")).collect()
