@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
-# A record: quoted and plain stretches up to a line break outside quotes.
-RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|")++'
+# A field is quoted only if it starts with a quote that is closed; other quotes are text.
+_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)'
+# A record: fields up to a line break outside quotes. Blank lines hold none.
+RECORD = rf'(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+'
 # A field with the comma before it; records are given a leading comma.
-FIELD = rf',({_QUOTED}|[^,]*+)'
+FIELD = rf',({_FIELD})'
 INTEGER = r"\A-?[0-9]+\z"
 DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 

@@ -32,7 +32,14 @@ def read_table(
     raise ValueError(f"unsupported raw format {fmt!r}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: str = "") -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    null_value: str = "",
+    line_breaks: bool = True,
+    bad_records: str | None = None,
+) -> DataFrame:
     """A CSV file or folder with a header, typed by ``schema`` rather than inferred.
 
     ``escape='"'`` makes doubled quotes inside quoted fields round-trip, so a
@@ -41,13 +48,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, null_value: s
     Outer spaces are kept: they are part of the raw text. ``null_value`` is the
     field text read as NULL (empty by default; pick another marker to tell
     NULL from empty text).
+
+    Quoted fields may hold line breaks, so a file is read by one task. Switch
+    ``line_breaks`` off for very large files that are known to have none.
+    ``bad_records`` names a column for the text of records in which some value did
+    not fit its type; it is NULL for all others.
     """
+    if bad_records is not None:
+        schema = T.StructType([*schema, T.StructField(bad_records, T.StringType())])
     return (
         spark.read.schema(schema)
         .option("nullValue", null_value)
         .option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("multiLine", line_breaks)
+        .option("columnNameOfCorruptRecord", bad_records or "_corrupt_record")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 
 import fixtures
 from strata.functions.dates import parse_day_month_year, to_day_month_year
 from strata.plans import upkeep
 from strata.sources.csv_files import csv_records, typed_records
+from strata.sources.raw import read_csv
 from strata.sources.schemas import RAW_TABLES
 
 
@@ -39,6 +41,27 @@ def test_csv_text_keeps_every_record(spark):
     ]
 
 
+def test_stray_quotes_and_quoted_breaks_lose_no_record(spark, tmp_path):
+    text = 'product_id,product_name,list_price\nP1,5" pipe,1\nP2,6" pipe,2\nP3,"two\nlines, ""quoted""",3\nP4,"open,4\nP5,x,5x\n'
+    expected = [("P1", '5" pipe', 1.0), ("P2", '6" pipe', 2.0), ("P3", 'two\nlines, "quoted"', 3.0), ("P4", '"open', 4.0), ("P5", "x", None)]
+    schema = RAW_TABLES["product_catalog"]
+    files = spark.createDataFrame([(text,)], "content string")
+    rows = typed_records(csv_records(files), schema).collect()
+    assert [(r["product_id"], r["product_name"], r["list_price"]) for r in rows] == expected
+    # Spark's reader lets an open quote run on, so that record is left out of its file.
+    (tmp_path / "p.csv").write_text(text.replace('P4,"open,4\n', ""))
+    columns = ["product_id", "product_name", "list_price"]
+    found = read_csv(spark, str(tmp_path / "p.csv"), T.StructType([schema[c] for c in columns]), bad_records="bad").collect()
+    assert [tuple(r)[:3] for r in found] == [e for e in expected if e[0] != "P4"]
+    assert [r["bad"] is not None for r in found] == [False, False, False, True]
+
+
+def test_csv_files_of_unknown_tables_are_refused(spark, tmp_path):
+    spark.createDataFrame([("f.csv", "returns", "a\n1")], "file_name string, raw_table string, content string").write.parquet(f"{tmp_path}/csv_extracts.parquet")
+    with pytest.raises(ValueError, match="unknown table returns"):
+        upkeep.csv_bronze_load(spark, str(tmp_path))
+
+
 def test_long_quoted_csv_field(spark):
     text = 'product_id,product_name\nP1,"' + 'a ""b"", ' * 20_000 + '"\n'
     files = spark.createDataFrame([(text,)], "content string")
