@@ -99,7 +99,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     ).select(
         "id", "lang", "source", "words.*", "word_chars", "n_symbols", "n_marks", "n_capitals",
         F.col("lines.n_lines").cast("long").alias("n_lines"), F.col("lines.n_dup_lines").cast("long").alias("n_dup_lines"),
-    )
+    )
 
 
 def base_failed() -> Column:
