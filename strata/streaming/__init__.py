@@ -1,4 +1,4 @@
-"""Daily files as a Structured Streaming source feeding the batch merge."""
+"""Structured Streaming: daily files feeding the batch merge, and sessions of user events."""
 
 from strata.streaming.ingest import (
     daily_file_stream,
