@@ -127,12 +127,26 @@ def test_month_partitions_read_back_by_month(spark, with_batch):
 
     whole = jobs.silver_month_partitions(spark, with_batch)
     lh = built_lakehouse(spark, with_batch)
-    one = spark.read.parquet(lh.store.path("silver_by_month") + "/the_month=2021-03")
+    folder = next(f for f in whole.inputFiles() if "/the_month=2021-03/" in f).rpartition("/")[0]
+    one = spark.read.parquet(folder)
     expected = lh.silver().filter("date_format(order_date, 'yyyy-MM') = '2021-03'")
     assert sorted(r["row_id"] for r in one.collect()) == sorted(r["row_id"] for r in expected.collect())
     assert whole.count() == lh.silver().count()
 
 
+def test_earlier_results_stay_readable(spark, with_batch):
+    for job in (jobs.gold_refresh, jobs.silver_month_partitions):
+        first, second = job(spark, with_batch), job(spark, with_batch)
+        assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+
+
+def test_loads_without_daily_files_give_base_silver(spark, tmp_path):
+    folder = fixtures.build(spark, str(tmp_path / "base"), with_daily=False)
+    expected = sorted(r["row_id"] for r in jobs.silver_build(spark, folder).collect())
+    for job in (jobs.incremental_batch, jobs.resume_batch_sequence):
+        assert sorted(r["row_id"] for r in job(spark, folder).collect()) == expected
+
+
 def test_csv_landing_gives_the_same_layers(spark, with_batch):
     from strata.sources.raw import write_csv
     from strata.sources.schemas import RAW_TABLES

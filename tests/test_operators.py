@@ -191,13 +191,13 @@ def test_published_tables_views_and_previews(spark):
 
 
 def test_fingerprint_is_order_free_and_sees_changes(spark):
-    from strata.plans.jobs import _fingerprint
+    from strata.plans.jobs import fingerprint
 
     a = spark.createDataFrame([(1, "x", None), (2, "y", 3.5), (2, "y", 3.5)], "k long, v string, d double")
     b = spark.createDataFrame([(2, "y", 3.5), (1, "x", None), (2, "y", 3.5)], "k long, v string, d double").repartition(3)
     c = spark.createDataFrame([(1, "x", None), (2, "y", 3.5), (2, "y", 3.6)], "k long, v string, d double")
-    assert tuple(_fingerprint(a).first()) == tuple(_fingerprint(b).first())
-    assert tuple(_fingerprint(a).first()) != tuple(_fingerprint(c).first())
+    assert tuple(fingerprint(a).first()) == tuple(fingerprint(b).first())
+    assert tuple(fingerprint(a).first()) != tuple(fingerprint(c).first())
 
 
 def test_events_without_a_time_come_last(spark):
