@@ -162,10 +162,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Spans of BASE_KINDS that pass their format's check are all reported. An
     ambiguous span is reported when the classifier scores it 0.5 or more and no
-    reported base span overlaps it. A null or empty text has no span. ``id_col``
-    must be unique; other columns are ignored, whatever their names. An empty
-    table gives an empty result."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    reported base span overlaps it. A null or empty text has no span. Rows may share
+    an id; each gets the spans of its own text. Other columns are ignored, whatever
+    their names. An empty table gives an empty result."""
+    key = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"))
+    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"))
     found = find_spans(texts, CANDIDATES).withColumn("valid", _valid())
     found = _scored(checkpointed(found.withColumn("votes", _votes())))
     base = F.col("kind").isin(*BASE_KINDS)
@@ -179,5 +180,5 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spans = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind", "score"))).alias("s"))
     spans = spans.select("id", F.transform("s", lambda s: F.struct(s["kind"], s["start"], s["end"], s["score"])).alias("spans"))
     return texts.select("id").join(spans, "id", "left").select(
-        "id", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")
+        "id.id", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)).alias("spans")
     )

@@ -9,6 +9,8 @@ joins findings back to all paths. Only SQL functions touch the texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +32,15 @@ RULES = {
     "code_host": (r"\bgh[pousr]_[A-Za-z0-9]{36,}+", "gh[pousr]_"),
 }
 BASE_KINDS = ("assign", "access", "hex")
-#: Name it anew whenever RULES change, so that every blob is scanned again.
-RULE_VERSION = "1"
 ASSIGNED = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 LEAST_ASSIGNED = 12
 
 
+def rule_version() -> str:
+    """A digest of the rules, so that every blob is scanned again once they change."""
+    return hashlib.sha256(repr((RULES, ASSIGNED, LEAST_ASSIGNED)).encode()).hexdigest()[:16]
+
+
 def _findings(texts: DataFrame) -> DataFrame:
     """(id, spans), spans in order of start, then of kind as in RULES."""
     value = F.regexp_replace("match", ASSIGNED, "")
@@ -47,7 +52,7 @@ def _findings(texts: DataFrame) -> DataFrame:
 
 def _scanned(spark, ledger: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(ledger).filter(F.col("rules") == RULE_VERSION)
+        return spark.read.parquet(ledger).filter(F.col("rules") == rule_version())
     except AnalysisException:  # no scan has written it yet
         return None
 
@@ -58,22 +63,23 @@ def scan_secrets(docs: DataFrame, ledger: str | None = None, id_col: str = "doc_
 
     ``ledger`` is the folder of the ledger table, created by the first scan; with
     none given, one is kept for this call under the shared folder. A null text is
-    empty. ``id_col`` must be unique; other columns are ignored, whatever their
-    names. An empty table gives an empty result."""
+    empty. Rows may share an id; each gets the spans of its own text. Other columns
+    are ignored, whatever their names. An empty table gives an empty result. Scans
+    that run at the same time may both record a blob; its findings count once."""
     spark = docs.sparkSession
     ledger = ledger or run_folder(spark, "secret-ledger")
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    paths = texts.select("id", F.sha2("text", 256).alias("blob"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.sha2(text, 256).alias("blob"), text.alias("text"))
+    paths = texts.select("id", "blob")
     unseen = paths.groupBy("blob").agg(F.min("id").alias("id"))
     if (scanned := _scanned(spark, ledger)) is not None:
         unseen = unseen.join(scanned.select("blob"), "blob", "left_anti")
     new = run_folder(spark, "new-blobs")
     unseen.write.parquet(new)
     unseen = spark.read.schema("blob string, id long").parquet(new)
-    found = _findings(texts.join(broadcast_if_bounded(unseen.select("id")), "id", "left_semi"))
-    unseen.join(found, "id", "left").select("blob", F.lit(RULE_VERSION).alias("rules"), "spans").write.mode("append").parquet(ledger)
-    hits = _scanned(spark, ledger).filter("spans is not null").select("blob", "spans")
+    found = _findings(texts.join(broadcast_if_bounded(unseen), ["id", "blob"], "left_semi").select(F.col("blob").alias("id"), "text"))
+    unseen.join(found.withColumnRenamed("id", "blob"), "blob", "left").select("blob", F.lit(rule_version()).alias("rules"), "spans").write.mode("append").parquet(ledger)
+    hits = _scanned(spark, ledger).filter("spans is not null").groupBy("blob").agg(F.first("spans").alias("spans"))
     return paths.join(broadcast_if_bounded(hits, 20_000), "blob", "left").select(
         "id", "blob", F.coalesce("spans", F.array().cast(hits.schema["spans"].dataType)).alias("spans")
     )

@@ -38,16 +38,21 @@ def find_spans(texts: DataFrame, patterns: Mapping[str, tuple[str, str]]) -> Dat
     is exclusive, ``before`` holds the characters just before the match (none
     from an earlier match). ``patterns`` maps a kind to its pattern and to a cheap
     pattern that any text with a match also matches. A null text has no match;
-    patterns must not match the empty string."""
+    patterns must not match the empty string. Rows of one id must hold one text;
+    however many they are, each of its matches is listed once."""
     found = []
     for kind, (pattern, hint) in patterns.items():
         text = F.when(F.col("text").rlike(hint), F.col("text")).otherwise("")
         found.append(_matches(text, kind, pattern))
     rows = texts.select("id", F.explode(F.concat(*found)).alias("m")).filter("m.match is not null").select("id", "m.*")
-    so_far = Window.partitionBy("id", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("id", "kind").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     length = F.char_length("match").cast("long")
-    end = F.sum(F.col("gap") + length).over(so_far)
-    return rows.withColumn("end", end).select("id", "kind", (F.col("end") - length).alias("start"), "end", "match", "before")
+    # Repeated rows list a match again at the same place: only the first one counts.
+    rows = rows.withColumn("again", F.coalesce(F.lag("place").over(in_order) == F.col("place"), F.lit(False)))
+    end = F.sum(F.when(~F.col("again"), F.col("gap") + length)).over(so_far)
+    rows = rows.withColumn("end", end).filter("not again")
+    return rows.select("id", "kind", (F.col("end") - length).alias("start"), "end", "match", "before")
 
 
 def joined(spans: Column) -> Column:
