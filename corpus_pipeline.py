@@ -6,6 +6,10 @@ The last one places every document's tokens in padded batches; the environment
 variable TOKENIZER_DIR names the folder of the tokenizer file. ``run`` writes each
 stage's output as Parquet under the session's shared folder and reads it again
 for the next, so a lost executor costs one stage at most.
+
+Every stage takes documents with any further columns, whatever their names, and
+empty tables. A null text counts as an empty one and stays null. Rows that share a
+``doc_id`` stay or go together.
 """
 
 from __future__ import annotations
@@ -39,11 +43,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document, with a mark in place of each secret."""
-    found = secrets.scan_secrets(docs).filter(F.size("spans") > 0).select(F.col("id").alias("doc_id"), "spans")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.masked(F.col("text"), F.col("spans")))
-    masked = docs.join(found, "doc_id", "left").withColumn("text", text)
-    return masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))).select(*docs.columns)
+    """Every document, with a mark in place of each secret. ``n_chars``, if there is
+    such a column, is the new length of a masked text."""
+    found = secrets.scan_secrets(docs).filter(F.size("spans") > 0)
+    found = found.groupBy(F.col("blob").alias("_blob")).agg(F.first("spans").alias("_found"))
+    blob = F.sha2(F.coalesce("text", F.lit("")), 256)
+    rows = docs.join(found, blob == F.col("_blob"), "left")
+    hit = F.col("_found").isNotNull()
+    rows = rows.withColumn("text", F.when(hit, secrets.masked(F.col("text"), F.col("_found"))).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        rows = rows.withColumn("n_chars", F.when(hit, length).otherwise(F.col("n_chars")))
+    return rows.select(*docs.columns)
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
