@@ -36,6 +36,8 @@ QUARANTINE = "silver_rejected_orders"
 LOAD_LOG = "load_log"
 BASE_STEP = "base"
 LOADED_STEP = "loaded"
+CHANGED_STEP = "changed"  # silver changed by a job other than a daily load
+JOB_REPORTS = "job_reports"
 INSERTS = "inserts"  # staged rows of the daily files being loaded
 REJECTS = "rejects"
 
@@ -179,7 +181,7 @@ class RetailLakehouse:
         if self._silver_rows is None:
             last = (
                 self.load_log()
-                .filter(F.col("step").isin(BASE_STEP, LOADED_STEP))
+                .filter(F.col("step").isin(BASE_STEP, LOADED_STEP, CHANGED_STEP))
                 .orderBy(F.col("logged_at").desc(), F.col("silver_total").desc())
                 .select("silver_total")
                 .first()
@@ -187,6 +189,19 @@ class RetailLakehouse:
             self._silver_rows = int(last[0]) if last else self.store.count(SILVER)
         return self._silver_rows
 
+    def report_change(self, job: str, counts: dict[str, int]) -> None:
+        """Record what a job other than a daily load did to the stored tables, and
+        silver's size after it. A job that did nothing leaves no record."""
+        if not any(counts.values()):
+            return
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [(job, measure, n, now) for measure, n in counts.items()]
+        report = self.spark.createDataFrame(rows, "job string, measure string, rows bigint, reported_at timestamp")
+        self.store.append(JOB_REPORTS, report.coalesce(1))
+        self._silver_rows = self.store.count(SILVER)
+        changed = (None, None, CHANGED_STEP, None, None, None, None, None, self._silver_rows)
+        self.store.append(LOAD_LOG, self._log_rows([changed]).coalesce(1))
+
     def merge_daily(self, daily: DataFrame, stop_before_quarantine: bool = False) -> list[dict]:
         """Load the daily lines of one or more files into silver and quarantine.
 
