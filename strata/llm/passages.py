@@ -186,7 +186,8 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """(id, first, more) of runs whose windows all start elsewhere too; together
     they hold every such window."""
     runs = _runs(texts, length)
-    shared = runs.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core")
+    # Keys are stored before each join on them: adaptive execution can then split a key with very many runs.
+    shared = stored(runs.groupBy("core").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("core"))
     runs = stored(runs.join(shared, "core").select("*", F.lit(0).cast("long").alias("origin"), F.lit(True).alias("alone")))
     repeated = []
     for width in (*STEPS, None):
@@ -198,8 +199,9 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
             break
         groups = groups.select("core", "run", (F.col("alone") & (F.col("n") == 1)).alias("alone"))
         differing = groups.groupBy("core").agg(F.count(F.lit(1)).alias("texts"), F.bool_or("alone").alias("open")).filter("texts > 1 and open")
+        differing = stored(differing.select("core"))
         end = (F.col("run.first") + F.col("run.more") + length).alias("end")
-        edges = groups.join(differing.select("core"), "core").groupBy("run.id", "run.origin")
+        edges = groups.join(differing, "core").groupBy("run.id", "run.origin")
         edges = edges.agg(F.collect_list(F.struct("run.first", "run.more", "run.place", "alone", end)).alias("runs"))
         if width == STEPS[0]:
             covered = stored(_covered_text(texts.join(edges, "id").select("id", "text", "runs")))
