@@ -41,6 +41,23 @@ def test_words_whose_proposals_all_fail(tokenizer):
         assert [ids.tolist() for ids in encoder.encode([word])] == [library.encode(word, add_special_tokens=False).ids]
 
 
+def test_words_of_texts_outside_ascii(tokenizer):
+    """Texts of two-byte code points are split by listed characters, as by the rule itself."""
+    encoder = bpe.Encoder(bpe.Vocabulary(open(tokenizer, encoding="utf-8").read()))
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    for text in (characters, " ".join(characters), "".join(f"{c}é1{c}\u2003" for c in characters)):
+        assert encoder.listed_words.findall(text) == encoder.words.findall(text) == encoder.split(text)
+
+
+def test_a_full_cache_keeps_the_words_in_use(tokenizer):
+    encoder = bpe.Encoder(bpe.Vocabulary(open(tokenizer, encoding="utf-8").read()), cached_words=2)
+    encoder.encode(["one two three four"])
+    learned = []
+    encoder.learn = lambda words: learned.extend(words) or bpe.Encoder.learn(encoder, words)
+    encoder.encode(["one two five"])
+    assert learned == [" five"]
+
+
 def test_word_count(spark, odd_docs, odd_rows):
     found = dict(odd_docs.select("doc_id", packing.word_count(F.col("text"))).collect())
     assert found == {i: len((text or "").encode().split()) for i, text in odd_rows}
