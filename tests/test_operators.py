@@ -18,6 +18,7 @@ from frames import duck
 from strata.functions.dates import parse_day_month_year, utc_date
 from strata.functions.money import money_sum
 from strata.functions.text import title_case
+from strata.operators.baskets import pair_counts
 from strata.operators.conform import dedup_latest
 from strata.operators.history import scd2_versions
 from strata.operators.merge import new_rows
@@ -214,3 +215,13 @@ def test_a_replaced_landing_file_changes_stored_silver(spark, tiny_dir, tmp_path
     pq.write_table(lines.slice(0, lines.num_rows // 2), tmp_path / "order_lines.parquet")
     spark.catalog.refreshByPath(str(tmp_path))
     assert silver_table(spark, str(tmp_path)).count() < before
+
+
+def test_pairs_of_large_baskets_are_counted(spark):
+    every = [f"p{i:03}" for i in range(150)]
+    held = [every, every, every[:100], ["p003", "p001"], ["p149"], []]
+    found = pair_counts(spark.createDataFrame([(i, b) for i, b in enumerate(held)], "order_id int, items array<string>"), 3)
+    both = {(a, b): sum(a in x and b in x for x in held) for a in every for b in every if a < b}
+    alone = {a: sum(a in x for x in held) for a in every}
+    rows = {(r["item_a"], r["item_b"]): (r["baskets"], r["baskets_a"], r["baskets_b"]) for r in found.collect()}
+    assert rows == {(a, b): (n, alone[a], alone[b]) for (a, b), n in both.items() if n >= 3}
