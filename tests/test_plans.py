@@ -5,9 +5,12 @@ from __future__ import annotations
 import io
 import contextlib
 
+from pyspark.sql import functions as F
+
 from frames import assert_same_rows
 from strata.plans import audits, reports, silver
 from strata.plans.source import RetailSource
+from strata.session import stored
 
 
 def plan_text(df) -> str:
@@ -67,3 +70,11 @@ def test_results_do_not_depend_on_partition_count(spark, tiny_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(a, b)
+
+
+def test_a_rebuild_leaves_stored_base_lines_in_place(spark, odd_dir):
+    survivors = stored(silver.all_survivors(RetailSource(spark, odd_dir)))
+    tree = plan_text(silver.first_accepted_of_stored(survivors))
+    base, daily = tree[tree.index("Union") :].split("\n   +- ", 1)
+    assert "Scan parquet" in base and "Exchange" not in base and "Exchange" in daily
+    assert_same_rows(silver.first_accepted_of_stored(survivors).toPandas(), silver.first_accepted(survivors).toPandas())
