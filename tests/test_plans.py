@@ -7,6 +7,7 @@ import contextlib
 
 from pyspark.sql import functions as F
 
+import fixtures
 from frames import assert_same_rows
 from strata.plans import audits, reports, silver
 from strata.plans.source import RetailSource
@@ -72,8 +73,9 @@ def test_results_do_not_depend_on_partition_count(spark, tiny_dir):
     assert_same_rows(a, b)
 
 
-def test_a_rebuild_leaves_stored_base_lines_in_place(spark, odd_dir):
-    survivors = stored(silver.all_survivors(RetailSource(spark, odd_dir)))
+def test_a_rebuild_leaves_stored_base_lines_in_place(spark, tmp_path):
+    folder = fixtures.build(spark, str(tmp_path / "landing"))
+    survivors = stored(silver.all_survivors(RetailSource(spark, folder)))
     tree = plan_text(silver.first_accepted_of_stored(survivors))
     base, daily = tree[tree.index("Union") :].split("\n   +- ", 1)
     assert "Scan parquet" in base and "Exchange" not in base and "Exchange" in daily
