@@ -3,6 +3,7 @@ replay, resume, incremental gold and the reports' expected values."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -117,6 +118,39 @@ def test_incremental_gold_equals_rebuild(spark, with_batch):
         assert_same_rows(maintained[name].toPandas(), build(lh.silver()).toPandas())
 
 
+def test_gold_counts_an_order_with_the_first_file_that_brings_it(spark, tmp_path):
+    from strata.plans import gold
+    from strata.sources.schemas import RAW_TABLES
+
+    folder = fixtures.build(spark, str(tmp_path / "orders"))
+
+    def line(row_id, order, customer, file_name, day):
+        when = fixtures.DAILY_LOAD + dt.timedelta(days=day)
+        return (row_id, order, "01-06-2021", "02-06-2021", customer, "P1", "L1", "Standard Ground", "Medium", 2.5, 1, 0.0, 1.0, 2.0, file_name, when)
+
+    # O1 is a base order, O20 comes in both files, and O30 has lines of two customers. "a" lands last.
+    lines = [line(100 + i, f"O{100 + i}", "C3", "b", 0) for i in range(40)]
+    lines += [line(20, "O20", "C1", "b", 0), line(21, "O20", "C1", "a", 1), line(22, "O1", "C2", "a", 1), line(23, "O30", "C3", "a", 1), line(24, "O30", "C9", "a", 1), line(25, None, "C9", "b", 0)]
+    spark.createDataFrame(lines, RAW_TABLES["order_line_batches"]).write.mode("overwrite").parquet(f"{folder}/order_line_batches.parquet")
+    root = tempfile.mkdtemp(prefix="store-")
+
+    def lake():
+        return RetailLakehouse(RetailSource(spark, folder), root, maintain_gold=True)
+
+    def check(lh):
+        for name, build in gold.GOLD_TABLES.items():
+            assert_same_rows(lh.maintained_gold()[name].toPandas(), build(lh.silver()).toPandas())
+
+    lake().build_silver()
+    with pytest.raises(LoadInterrupted):
+        lake().load_files(stop_before_quarantine_of="b")
+    check(lake())
+    lake().load_files()
+    check(lake())
+    # Each file adds a few rows a customer, however many orders the customer has.
+    assert lake().store.read(gold.PARTIALS).filter("file_name = 'b'").count() < 15
+
+
 def test_closed_form_matches_reference(spark, with_batch):
     src = RetailSource(spark, with_batch)
     assert_same_rows(silver.final_silver(src).toPandas(), duck(with_batch, reference_sql("incremental_sequence")))
