@@ -11,6 +11,7 @@ from itertools import combinations, product
 
 import pytest
 
+from strata.operators import column_rules as rules_module
 from strata.operators.column_rules import column_rules, rows_that_disagree
 from strata.operators.segments import best_starts
 from strata.operators.sequences import frequent_sequences
@@ -109,3 +110,29 @@ def test_all_minimal_column_rules(spark, tolerance):
                 wrong[x, a, *row] += 1
     # NULL and a text differ as values, too.
     assert found == wrong
+
+
+def test_rules_of_a_table_too_large_for_one_count(spark, monkeypatch):
+    r = random.Random(5)
+    rows = [(k // 3, k // 3 % 97, r.choice("xyz"), "often" if k % 3 else str(k % 11), "same" if k % 40 else "other") for k in range(3000)]
+    rows = [(*row, f"{row[1]}{row[2]}" if k % 35 else None) for k, row in enumerate(rows)] + [(0, 0, "x", None, "same", "0x")] * 4
+    names = ["a", "b", "c", "d", "e", "f"]
+    table = spark.createDataFrame(rows, "a long, b long, c string, d string, e string, f string")
+
+    def results():
+        rules = column_rules(table, names, 0.03)
+        return {(x.determinants, x.dependent): x.breaking_rows for x in rules}, Counter(map(tuple, rows_that_disagree(table, rules).toPandas().astype(str).values))
+
+    whole = results()
+    assert ((), "e") in whole[0] and (("b", "c"), "f") in whole[0]
+    # Now a part of the rows is counted first, and some values are too frequent for one task.
+    monkeypatch.setattr(rules_module, "SMALL_ROWS", 100)
+    monkeypatch.setattr(rules_module, "TASK_ROWS", 200)
+    assert results() == whole
+
+
+def test_rows_are_shuffled_for_few_columns_not_for_each_rule():
+    rules = [(x, a) for a in range(9) for x in combinations([i for i in range(9) if i != a], 3)]
+    placed = rules_module._by_column(rules, list(range(9)))
+    assert len(placed) <= 7 and all(column in x for column, own in placed.items() for _, (x, _) in own)
+    assert sorted(number for own in placed.values() for number, _ in own) == list(range(len(rules)))
